@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panel_analytics.plans import cohorts, epidemic, retail, vaccination
+from panel_analytics.plans import cohorts, epidemic, jobs, retail, vaccination
+from panel_analytics.session import stable_path
 from panel_analytics.sources.tables import case_reports, invoice_lines, vaccination_reports
 
 
@@ -223,3 +224,62 @@ def epi_vaccination_text_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def epi_vaccination_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     return vaccination.vaccination_dedup(vaccination_reports(spark, base_dir))
+
+
+# Jobs that write tables; outputs go to fixed folders under the shared scratch root,
+# so a rerun replaces them.
+
+def retail_rejected_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, rejected = jobs.split_clean_and_rejected(
+        spark, invoice_lines(spark, base_dir), stable_path(spark, "retail_rejected_lines")
+    )
+    return rejected
+
+
+def epi_series_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.series_validation_quarantine(
+        spark, case_reports(spark, base_dir), stable_path(spark, "epi_series_validation")
+    )
+
+
+def epi_vaccination_staged(spark: SparkSession, base_dir: str) -> DataFrame:
+    return vaccination.stage_vaccinations(
+        spark,
+        case_reports(spark, base_dir),
+        vaccination_reports(spark, base_dir),
+        stable_path(spark, "epi_vaccination_staged"),
+    )
+
+
+def epi_vaccination_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    case_reports(spark, base_dir).createOrReplaceTempView("case_reports")
+    vaccination_reports(spark, base_dir).createOrReplaceTempView("vaccination_reports")
+    return vaccination.publish_vaccination_view(spark)
+
+
+def epi_exploration_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    return jobs.exploration_batch(
+        spark,
+        case_reports(spark, base_dir),
+        vaccination_reports(spark, base_dir),
+        stable_path(spark, "epi_exploration_batch"),
+    )
+
+
+def retail_retention_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    tables = jobs.retention_report(
+        spark, invoice_lines(spark, base_dir), stable_path(spark, "retail_retention_report")
+    )
+    return tables["retention_matrix"]
+
+
+# Models and repairs.
+
+def epi_cumulative_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    return epidemic.cumulative_repair(case_reports(spark, base_dir))
+
+
+def customer_return_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    from panel_analytics.plans import model
+
+    return model.customer_return_scores(_clean(spark, base_dir))

@@ -25,6 +25,8 @@ LINE_COLUMNS = [
 DUPLICATE_KEY = ["invoice_no", "stock_code", "quantity"]
 # Among copies the first line in this order (ascending, NULLs first) is kept.
 KEEP_ORDER = ["invoice_date", "customer_id", "unit_price", "description", "country"]
+# Outcome of a line that survives cleaning.
+CLEAN = "clean"
 
 
 def is_valid(customer: str = "customer_id") -> Column:
@@ -76,27 +78,37 @@ def cleaning_audit(lines: DataFrame) -> DataFrame:
     )
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Every input line that cleaning drops, with the first rule it fails.
+def lines_by_outcome(lines: DataFrame) -> DataFrame:
+    """Every input line with its cleaning outcome: ``clean`` or the first rule it fails.
 
-    Reasons, in order: null_customer, bad_quantity, bad_price, duplicate.
-    Together with the clean lines this partitions the input row for row.
+    Rules in order: null_customer, bad_quantity, bad_price, then duplicate for
+    a valid line that loses to another copy of its key. Invalid lines never
+    enter the shuffle; valid lines are ranked once per duplicate key.
     """
     reason = (
         F.when(F.col("customer_id").isNull(), F.lit("null_customer"))
         .when(~F.coalesce(F.col("quantity") > 0, F.lit(False)), F.lit("bad_quantity"))
-        .when(~F.coalesce(F.col("unit_price") > 0, F.lit(False)), F.lit("bad_price"))
+        .otherwise(F.lit("bad_price"))
     )
-    invalid = lines.where(~is_valid()).select(*LINE_COLUMNS, reason.alias("reason"))
+    invalid = lines.where(~is_valid()).select(*LINE_COLUMNS, reason.alias("outcome"))
     w = Window.partitionBy(*DUPLICATE_KEY).orderBy(*[F.asc_nulls_first(c) for c in KEEP_ORDER])
-    losers = (
-        valid_lines(lines)
-        .select(*LINE_COLUMNS)
-        .withColumn("__rn", F.row_number().over(w))
-        .where(F.col("__rn") > 1)
-        .select(*LINE_COLUMNS, F.lit("duplicate").alias("reason"))
+    ranked = valid_lines(lines).select(*LINE_COLUMNS).withColumn(
+        "outcome",
+        F.when(F.row_number().over(w) == 1, F.lit(CLEAN)).otherwise(F.lit("duplicate")),
+    )
+    return invalid.unionByName(ranked)
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Every input line that cleaning drops, with the first rule it fails as ``reason``.
+
+    Together with the clean lines this partitions the input row for row.
+    """
+    return (
+        lines_by_outcome(lines)
+        .where(F.col("outcome") != CLEAN)
+        .withColumnRenamed("outcome", "reason")
     )
-    return invalid.unionByName(losers)
 
 
 def duplicate_report(lines: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ def read_csv(
 ) -> DataFrame:
     """Reads CSV files with a header row and the given schema; an empty field is NULL.
 
+    Quotes inside a quoted field are doubled, as in RFC 4180.
+
     The default mode stops on the first row that does not parse.
     """
     return (
@@ -27,6 +29,9 @@ def read_csv(
         .option("header", True)
         .option("mode", mode)
         .option("nullValue", "")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .csv(path)
@@ -48,6 +53,12 @@ def parse_csv(
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .option("nullValue", "")
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", TIMESTAMP_FORMAT)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .csv(path)
@@ -57,25 +68,36 @@ def parse_csv(
 def ingest_csv(
     spark: SparkSession,
     path: str,
-    table_path: str,
-    quarantine_path: str,
+    folder: str,
     schema: T.StructType = INVOICE_LINES,
 ) -> tuple[DataFrame, DataFrame]:
     """Loads CSV exports into a typed Parquet table and sets unparsable rows aside.
 
-    Both outputs are replaced on every run. Returns (table, quarantine) as read
-    back from storage; the quarantine has the raw text of each rejected line.
+    The CSV files are read once and written once, partitioned by outcome, so
+    the typed table (``<folder>/outcome=parsed``) and the quarantine of raw
+    lines (``<folder>/outcome=quarantined``) are separate folders. A rerun
+    replaces both. Returns (table, quarantine) as read back from storage.
     """
     parsed = parse_csv(spark, path, schema)
-    good = parsed.where(F.col(CORRUPT).isNull()).select(*schema.names)
-    # The reader refuses plans that select the raw-line column alone, so one
-    # typed column travels along with it.
-    bad = parsed.where(F.col(CORRUPT).isNotNull()).select(
-        F.col(CORRUPT).alias("raw_line"), F.col(schema.names[0]).alias("first_field")
+    outcome = F.when(F.col(CORRUPT).isNull(), F.lit("parsed")).otherwise(F.lit("quarantined"))
+    root = folder.rstrip("/")
+    (
+        parsed.select(*schema.names, F.col(CORRUPT).alias("raw_line"), outcome.alias("outcome"))
+        .write.mode("overwrite")
+        .partitionBy("outcome")
+        .parquet(root)
     )
-    good.write.mode("overwrite").parquet(table_path)
-    bad.select("raw_line").write.mode("overwrite").parquet(quarantine_path)
-    return (
-        spark.read.schema(schema).parquet(table_path),
-        spark.read.parquet(quarantine_path),
+    table = _read_or_empty(spark, f"{root}/outcome=parsed", schema)
+    quarantine = _read_or_empty(
+        spark, f"{root}/outcome=quarantined", T.StructType([T.StructField("raw_line", T.StringType())])
     )
+    return table, quarantine
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return spark.createDataFrame([], schema)
+        raise
