@@ -121,13 +121,19 @@ def approx_membership_counts(
     cohort stays constant however many customers it has. The set of cohorts is exact.
     """
     months = customer_months(clean)
-    aggs = [
-        F.approx_count_distinct(
-            F.when(F.col("cohort_index") == F.lit(k), F.col("customer_id")), rsd
-        ).alias(f"period_{k}")
-        for k in periods
-    ]
-    return months.groupBy("cohort_date").agg(*aggs)
+    in_range = F.col("cohort_index").between(min(periods), max(periods))
+    cells = months.groupBy(
+        "cohort_date", F.when(in_range, F.col("cohort_index")).alias("period")
+    ).agg(F.approx_count_distinct("customer_id", rsd).alias("customers"))
+    # One sketch per (cohort, period) cell; the pivot then runs over those few cells.
+    return cells.groupBy("cohort_date").agg(
+        *[
+            F.coalesce(F.max(F.when(F.col("period") == F.lit(k), F.col("customers"))), F.lit(0))
+            .cast("bigint")
+            .alias(f"period_{k}")
+            for k in periods
+        ]
+    )
 
 
 def retention_forecast(membership: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:

@@ -18,6 +18,11 @@ def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return retail.clean_lines(invoice_lines(spark, base_dir))
 
 
+def _facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cleaned lines without their free-text columns, for analyses that do not read them."""
+    return retail.clean_facts(invoice_lines(spark, base_dir))
+
+
 # Retail cleaning and summaries.
 
 def retail_clean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -37,11 +42,11 @@ def retail_description_conflicts(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def retail_invoice_totals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return retail.invoice_totals(_clean(spark, base_dir))
+    return retail.invoice_totals(_facts(spark, base_dir))
 
 
 def retail_monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return retail.monthly_summary(_clean(spark, base_dir))
+    return retail.monthly_summary(_facts(spark, base_dir))
 
 
 def retail_cancellations_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -49,11 +54,11 @@ def retail_cancellations_by_month(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def retail_customer_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return retail.customer_summary(_clean(spark, base_dir))
+    return retail.customer_summary(_facts(spark, base_dir))
 
 
 def retail_product_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
-    return retail.product_revenue(_clean(spark, base_dir))
+    return retail.product_revenue(_facts(spark, base_dir))
 
 
 def retail_country_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,29 +66,29 @@ def retail_country_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_customer_spend_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    return retail.customer_spend_quantiles(_clean(spark, base_dir))
+    return retail.customer_spend_quantiles(_facts(spark, base_dir))
 
 
 def approx_monthly_active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return retail.monthly_active_customers_approx(_clean(spark, base_dir))
+    return retail.monthly_active_customers_approx(_facts(spark, base_dir))
 
 
 # Cohorts.
 
 def cohort_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.assign_cohorts(_clean(spark, base_dir))
+    return cohorts.assign_cohorts(_facts(spark, base_dir))
 
 
 def cohort_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.cohort_activity(_clean(spark, base_dir))
+    return cohorts.cohort_activity(_facts(spark, base_dir))
 
 
 def cohort_membership(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.cohort_membership(_clean(spark, base_dir))
+    return cohorts.cohort_membership(_facts(spark, base_dir))
 
 
 def cohort_retention_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.retention_matrix(cohorts.cohort_membership(_clean(spark, base_dir)))
+    return cohorts.retention_matrix(cohorts.cohort_membership(_facts(spark, base_dir)))
 
 
 def cohort_retention_rate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -91,7 +96,7 @@ def cohort_retention_rate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cohort_revenue_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.revenue_matrix(_clean(spark, base_dir))
+    return cohorts.revenue_matrix(_facts(spark, base_dir))
 
 
 def cohort_retention_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,11 +104,11 @@ def cohort_retention_by_country(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def approx_cohort_membership_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.approx_membership_counts(_clean(spark, base_dir))
+    return cohorts.approx_membership_counts(_facts(spark, base_dir))
 
 
 def cohort_retention_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.retention_forecast(cohorts.cohort_membership(_clean(spark, base_dir)))
+    return cohorts.retention_forecast(cohorts.cohort_membership(_facts(spark, base_dir)))
 
 
 # Epidemic case reports.
@@ -282,4 +287,4 @@ def epi_cumulative_repair(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_return_model(spark: SparkSession, base_dir: str) -> DataFrame:
     from panel_analytics.plans import model
 
-    return model.customer_return_scores(_clean(spark, base_dir))
+    return model.customer_return_scores(_facts(spark, base_dir))

@@ -53,6 +53,24 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+# Columns of a clean line that the cohort and trading summaries read.
+FACT_COLUMNS = [*DUPLICATE_KEY, "invoice_date", "customer_id", "unit_price"]
+
+
+def clean_facts(lines: DataFrame) -> DataFrame:
+    """Key, invoice_date, customer_id and unit_price of the cleaned lines.
+
+    Equal to projecting :func:`clean_lines` on these columns: they are a prefix
+    of the keep order, so the kept line's values are the smallest (date,
+    customer, price) of its key whatever description and country break later
+    ties. Leaving out the free-text columns keeps them out of the scan, the
+    shuffle and the sort.
+    """
+    return keep_first(
+        valid_lines(lines).select(*FACT_COLUMNS), DUPLICATE_KEY, KEEP_ORDER[:3]
+    )
+
+
 def revenue() -> Column:
     return F.col("quantity") * F.col("unit_price")
 
