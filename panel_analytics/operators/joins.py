@@ -1,0 +1,35 @@
+"""Attaching per-key attributes to a large table whose keys may be very uneven.
+
+When one key holds a large share of the rows (a wholesale customer with a tenth
+of all invoice lines), a plain shuffle join sends all of that key's rows to one
+task. Here each large-side row gets a salt from a hash of its own columns and
+the per-key side is repeated once per salt, so a hot key's rows spread over
+``salts`` tasks. The per-key side must hold one row per key (it grows with
+keys, not with rows), which keeps the repetition cheap.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALT = "__salt"
+
+
+def join_per_key(
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    salts: int = 16,
+    how: str = "inner",
+) -> DataFrame:
+    """Joins ``per_key`` (one row per key) onto ``rows``, spreading each key over ``salts`` tasks."""
+    salted_rows = rows.withColumn(
+        SALT, F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salts))
+    )
+    repeated = per_key.withColumn(
+        SALT, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long")))
+    )
+    return salted_rows.join(repeated, [*keys, SALT], how).drop(SALT)

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panel_analytics.functions import month_index, month_start, ratio
-from panel_analytics.operators import pivot_count, pivot_sum
-from panel_analytics.plans.retail import revenue
+from panel_analytics.operators import join_per_key, pivot_count, pivot_sum
+from panel_analytics.plans.retail import DUPLICATE_KEY, revenue
 
 PERIODS = list(range(1, 14))
 
@@ -54,12 +54,12 @@ def cohort_activity(clean: DataFrame) -> DataFrame:
     """Every clean line tagged with its cohort month, its own month and its period.
 
     The per-customer first purchase comes from a map-side combined aggregate and
-    is joined back on customer_id; adaptive execution splits the partition of a
-    customer that holds a large share of all lines across several tasks.
+    is joined back on customer_id with a salted join, so a customer holding a
+    large share of all lines is spread over several tasks.
     """
     cohorts = assign_cohorts(clean).select("customer_id", "cohort_year", "cohort_month")
-    lines = clean.select("customer_id", "invoice_date")
-    tagged = lines.join(cohorts, "customer_id", "inner")
+    lines = clean.select("customer_id", "invoice_date", *DUPLICATE_KEY)
+    tagged = join_per_key(lines, cohorts, ["customer_id"])
     order_year = F.year("invoice_date").cast("bigint")
     order_month = F.month("invoice_date").cast("bigint")
     year_diff = order_year - F.col("cohort_year")
