@@ -147,49 +147,51 @@ def retention_forecast(membership: DataFrame, periods: Sequence[int] = PERIODS)
     period, observed_customers (NULL when not yet observed), forecast_customers,
     is_forecast.
     """
+    lo, hi = min(periods), max(periods)
     dated = membership.where(F.col("cohort_date").isNotNull())
-    # One row per cohort (a calendar month), so the global maximum below runs
-    # over as many rows as there are months, whatever the data volume.
+    # One aggregation reduces the membership to one row per cohort (a calendar
+    # month) holding its counts by period; everything after works on those rows.
     month_seen = F.add_months("cohort_date", (F.col("cohort_index") - 1).cast("int"))
-    cohorts = dated.groupBy("cohort_date").agg(F.max(month_seen).alias("cohort_last"))
-    cohorts = cohorts.withColumn("last_month", F.max("cohort_last").over(Window.partitionBy()))
-    grid = cohorts.select(
+    per_cohort = dated.groupBy("cohort_date").agg(
+        F.max(month_seen).alias("cohort_last"),
+        *[F.count_if(F.col("cohort_index") == F.lit(k)).alias(f"n{k}") for k in periods],
+    )
+    per_cohort = per_cohort.withColumn(
+        "last_month", F.max("cohort_last").over(Window.partitionBy())
+    )
+    cells = per_cohort.select(
         "cohort_date",
         "last_month",
         F.explode(
-            F.sequence(F.lit(min(periods)).cast("long"), F.lit(max(periods)).cast("long"))
-        ).alias("period"),
-    )
-    counts = dated.where(F.col("cohort_index").between(min(periods), max(periods))).groupBy(
-        "cohort_date", F.col("cohort_index").alias("period")
-    ).agg(F.count(F.lit(1)).alias("customers"))
-    cells = (
-        grid.join(counts, ["cohort_date", "period"], "left")
-        .withColumn(
-            "observed",
-            F.add_months("cohort_date", (F.col("period") - 1).cast("int")) <= F.col("last_month"),
-        )
-        .withColumn(
-            "observed_customers",
-            F.when(F.col("observed"), F.coalesce(F.col("customers"), F.lit(0)).cast("bigint")),
-        )
-    )
+            F.arrays_zip(
+                F.sequence(F.lit(lo).cast("long"), F.lit(hi).cast("long")).alias("period"),
+                F.array(*[F.col(f"n{k}") for k in periods]).alias("customers"),
+            )
+        ).alias("cell"),
+    ).select("cohort_date", "last_month", "cell.period", "cell.customers")
+    cells = cells.withColumn(
+        "observed",
+        F.add_months("cohort_date", (F.col("period") - 1).cast("int")) <= F.col("last_month"),
+    ).withColumn("observed_customers", F.when(F.col("observed"), F.col("customers")))
     by_cohort = Window.partitionBy("cohort_date").orderBy("period")
-    steps = cells.withColumn("next_customers", F.lead("observed_customers").over(by_cohort))
-    factors = steps.where(F.col("next_customers").isNotNull()).groupBy(
-        (F.col("period") + 1).alias("period")
-    ).agg(F.try_divide(F.sum("next_customers").cast("double"), F.sum("observed_customers"))
-          .alias("factor"))
-    # At most one factor per period: a fixed, tiny table.
-    with_factor = cells.join(F.broadcast(factors), "period", "left")
-    step = F.when(F.col("observed"), F.lit(1.0)).otherwise(F.col("factor"))
-    growth = F.product(step).over(
-        by_cohort.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    nxt = F.lead("observed_customers").over(by_cohort)
+    cells = cells.withColumn("next_customers", nxt)
+    # Development factor into period k + 1, over the cohorts that have observed it.
+    by_period = Window.partitionBy("period")
+    seen_next = F.col("next_customers").isNotNull()
+    factor_out = F.try_divide(
+        F.sum(F.when(seen_next, F.col("next_customers"))).over(by_period).cast("double"),
+        F.sum(F.when(seen_next, F.col("observed_customers"))).over(by_period),
     )
-    base = F.last("observed_customers", ignorenulls=True).over(
-        by_cohort.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cells = cells.withColumn("factor_out", factor_out)
+    factor_in = F.lag("factor_out").over(by_cohort)
+    step = F.when(F.col("observed"), F.lit(1.0)).otherwise(F.col("factor_in"))
+    running = by_cohort.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = (
+        cells.withColumn("factor_in", factor_in)
+        .withColumn("growth", F.product(step).over(running))
+        .withColumn("base", F.last("observed_customers", ignorenulls=True).over(running))
     )
-    out = with_factor.withColumn("growth", growth).withColumn("base", base)
     return out.select(
         "cohort_date",
         "period",
