@@ -33,6 +33,11 @@ def customer_months(clean: DataFrame, *aggs: Column) -> DataFrame:
     pairs = clean.groupBy(
         "customer_id", month_start("invoice_date").alias("order_month")
     ).agg(*(aggs or [F.count(F.lit(1)).alias("lines")]))
+    return with_cohort(pairs)
+
+
+def with_cohort(pairs: DataFrame) -> DataFrame:
+    """Adds cohort_date and cohort_index to unique (customer_id, order_month) rows."""
     per_customer = Window.partitionBy("customer_id")
     return pairs.withColumn(
         "cohort_date", F.min("order_month").over(per_customer)
