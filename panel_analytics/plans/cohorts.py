@@ -141,21 +141,15 @@ def approx_membership_counts(
     )
 
 
-def retention_forecast(membership: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:
-    """Observed and forecast active customers per cohort and period.
+def cohort_period_cells(membership: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:
+    """One row per dated cohort and period: customers, period-1 customers and whether observed.
 
-    The last observed month is the latest month with any activity. For each step
-    from period k to k + 1, a development factor is the ratio of summed period
-    k + 1 counts to summed period k counts over the cohorts that have observed
-    period k + 1 (chain ladder). A cohort's unobserved periods continue its last
-    observed count multiplied by those factors. Output columns: cohort_date,
-    period, observed_customers (NULL when not yet observed), forecast_customers,
-    is_forecast.
+    A period is observed when its calendar month is not after the latest month
+    with any activity. One aggregation reduces the membership to one row per
+    cohort (a calendar month); everything after works on those rows.
     """
     lo, hi = min(periods), max(periods)
     dated = membership.where(F.col("cohort_date").isNotNull())
-    # One aggregation reduces the membership to one row per cohort (a calendar
-    # month) holding its counts by period; everything after works on those rows.
     month_seen = F.add_months("cohort_date", (F.col("cohort_index") - 1).cast("int"))
     per_cohort = dated.groupBy("cohort_date").agg(
         F.max(month_seen).alias("cohort_last"),
@@ -178,6 +172,37 @@ def retention_forecast(membership: DataFrame, periods: Sequence[int] = PERIODS)
         "observed",
         F.add_months("cohort_date", (F.col("period") - 1).cast("int")) <= F.col("last_month"),
     ).withColumn("observed_customers", F.when(F.col("observed"), F.col("customers")))
+    return cells.withColumn("cohort_customers", F.first("customers").over(
+        Window.partitionBy("cohort_date").orderBy("period")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+
+
+def average_retention(membership: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:
+    """The retention curve: per period, retained customers over starting customers of the
+    cohorts that have observed that period, as a percentage (NULL when none started)."""
+    cells = cohort_period_cells(membership, periods).where(F.col("observed"))
+    per_period = cells.groupBy("period").agg(
+        F.count(F.lit(1)).alias("cohorts"),
+        F.sum("cohort_customers").alias("starting_customers"),
+        F.sum("customers").alias("retained_customers"),
+    )
+    return per_period.withColumn(
+        "retention_rate", ratio("retained_customers", "starting_customers")
+    )
+
+
+def retention_forecast(membership: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:
+    """Observed and forecast active customers per cohort and period.
+
+    The last observed month is the latest month with any activity. For each step
+    from period k to k + 1, a development factor is the ratio of summed period
+    k + 1 counts to summed period k counts over the cohorts that have observed
+    period k + 1 (chain ladder). A cohort's unobserved periods continue its last
+    observed count multiplied by those factors. Output columns: cohort_date,
+    period, observed_customers (NULL when not yet observed), forecast_customers,
+    is_forecast.
+    """
+    cells = cohort_period_cells(membership, periods)
     by_cohort = Window.partitionBy("cohort_date").orderBy("period")
     nxt = F.lead("observed_customers").over(by_cohort)
     cells = cells.withColumn("next_customers", nxt)
@@ -300,3 +325,28 @@ SELECT country, cohort_date,
 FROM membership m JOIN country c ON m.customer_number = c.customer_id
 GROUP BY country, cohort_date
 """
+
+# DuckDB statement of the average retention curve.
+AVERAGE_RETENTION_SQL = _MEMBERSHIP_CTE + """
+, dated AS (SELECT * FROM membership WHERE cohort_date IS NOT NULL),
+last AS (
+  SELECT max(cohort_date + to_months(CAST(cohort_index - 1 AS INTEGER))) AS m FROM dated
+), counts AS (
+  SELECT cohort_date, cohort_index AS period, count(*) AS n FROM dated GROUP BY 1, 2
+), grid AS (
+  SELECT c.cohort_date, p.period
+  FROM (SELECT DISTINCT cohort_date FROM dated) c
+  CROSS JOIN (SELECT CAST(range AS BIGINT) AS period FROM range(1, 14)) p
+), cells AS (
+  SELECT g.cohort_date, g.period, coalesce(n.n, 0) AS customers,
+         coalesce((SELECT n1.n FROM counts n1
+                   WHERE n1.cohort_date = g.cohort_date AND n1.period = 1), 0) AS starting
+  FROM grid g LEFT JOIN counts n USING (cohort_date, period), last
+  WHERE g.cohort_date + to_months(CAST(g.period - 1 AS INTEGER)) <= last.m
+)
+SELECT period, CAST(count(*) AS BIGINT) AS cohorts,
+       CAST(sum(starting) AS BIGINT) AS starting_customers,
+       CAST(sum(customers) AS BIGINT) AS retained_customers,
+       CAST(sum(customers) AS DOUBLE) / nullif(sum(starting), 0) * 100 AS retention_rate
+FROM cells GROUP BY period
+"""

@@ -288,3 +288,11 @@ def customer_return_model(spark: SparkSession, base_dir: str) -> DataFrame:
     from panel_analytics.plans import model
 
     return model.customer_return_scores(_facts(spark, base_dir))
+
+
+def cohort_average_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohorts.average_retention(cohorts.cohort_membership(_facts(spark, base_dir)))
+
+
+def epi_case_surge_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return epidemic.case_surge_alerts(case_reports(spark, base_dir))
