@@ -42,15 +42,22 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
 def recommended_conf() -> dict[str, str]:
     """Settings these jobs are tuned for on a large cluster.
 
-    Adaptive execution coalesces small shuffle partitions, splits skewed join
-    partitions (one customer may hold a large share of all lines) and switches
-    to broadcast joins when a side turns out small at run time.
+    Shuffles start with many partitions and adaptive execution coalesces them
+    to about 128 MB each, so the same settings fit a small day and a full
+    history; it also splits skewed join partitions (one customer may hold a
+    large share of all lines) and switches to broadcast joins only when a side
+    turns out small at run time. Streaming state (one entry per duplicate key)
+    lives in RocksDB on local disk with checkpointed changelogs, not on the heap.
     """
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.shuffle.partitions": "8192",
         "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.parquet.filterPushdown": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
