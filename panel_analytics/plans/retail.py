@@ -178,15 +178,33 @@ def invoice_totals(clean: DataFrame) -> DataFrame:
     )
 
 
+def _per_invoice(lines: DataFrame, *dims: Column, value: Column | None = None) -> DataFrame:
+    """Lines rolled up to one row per (dims, customer, invoice), combined map-side.
+
+    Summaries that count distinct customers and invoices read these rows
+    instead of every line, so the expansion Spark uses for several distinct
+    counts works on invoice-level rows.
+    """
+    v = revenue() if value is None else value
+    return lines.groupBy(*dims, "customer_id", "invoice_no").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("quantity").alias("n_units"),
+        F.sum(v).alias("n_value"),
+        F.min("invoice_date").alias("first_date"),
+        F.max("invoice_date").alias("last_date"),
+    )
+
+
 def monthly_summary(clean: DataFrame) -> DataFrame:
     """Calendar-month trading summary of dated clean lines."""
     dated = clean.where(F.col("invoice_date").isNotNull())
-    return dated.groupBy(month_start("invoice_date").alias("month")).agg(
+    per_invoice = _per_invoice(dated, month_start("invoice_date").alias("month"))
+    return per_invoice.groupBy("month").agg(
         F.count_distinct("customer_id").alias("active_customers"),
         F.count_distinct("invoice_no").alias("invoices"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("quantity").alias("units"),
-        F.sum(revenue()).alias("revenue"),
+        F.sum("n_lines").alias("lines"),
+        F.sum("n_units").alias("units"),
+        F.sum("n_value").alias("revenue"),
     )
 
 
@@ -195,26 +213,31 @@ def cancellations_by_month(lines: DataFrame) -> DataFrame:
     cancelled = lines.where(F.col("invoice_no").startswith("C")).where(
         F.col("invoice_date").isNotNull()
     )
-    return cancelled.groupBy(month_start("invoice_date").alias("month")).agg(
+    per_invoice = _per_invoice(
+        cancelled, month_start("invoice_date").alias("month"),
+        value=-F.col("quantity") * F.col("unit_price"),
+    )
+    return per_invoice.groupBy("month").agg(
         F.count_distinct("invoice_no").alias("cancelled_invoices"),
-        F.count(F.lit(1)).alias("cancelled_lines"),
-        F.sum(-F.col("quantity")).alias("cancelled_units"),
-        F.sum(-F.col("quantity") * F.col("unit_price")).alias("cancelled_value"),
+        F.sum("n_lines").alias("cancelled_lines"),
+        (-F.sum("n_units")).alias("cancelled_units"),
+        F.sum("n_value").alias("cancelled_value"),
         F.count_distinct("customer_id").alias("customers"),
     )
 
 
 def customer_summary(clean: DataFrame) -> DataFrame:
     """Per-customer profile: cohort, first and last purchase, invoices, units, revenue, active months."""
-    return clean.groupBy("customer_id").agg(
-        month_start(F.min("invoice_date")).alias("cohort_date"),
-        F.min("invoice_date").alias("first_purchase"),
-        F.max("invoice_date").alias("last_purchase"),
+    per_invoice = _per_invoice(clean, month_start("invoice_date").alias("month"))
+    return per_invoice.groupBy("customer_id").agg(
+        month_start(F.min("first_date")).alias("cohort_date"),
+        F.min("first_date").alias("first_purchase"),
+        F.max("last_date").alias("last_purchase"),
         F.count_distinct("invoice_no").alias("invoices"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("quantity").alias("units"),
-        F.sum(revenue()).alias("revenue"),
-        F.count_distinct(month_start("invoice_date")).alias("active_months"),
+        F.sum("n_lines").alias("lines"),
+        F.sum("n_units").alias("units"),
+        F.sum("n_value").alias("revenue"),
+        F.count_distinct("month").alias("active_months"),
     )
 
 
@@ -235,12 +258,13 @@ def country_summary(clean: DataFrame) -> DataFrame:
     The share is taken over the aggregated rows, one per country, so the
     single-partition total only ever sees as many rows as there are countries.
     """
-    per_country = clean.groupBy("country").agg(
+    per_invoice = _per_invoice(clean, F.col("country"))
+    per_country = per_invoice.groupBy("country").agg(
         F.count_distinct("customer_id").alias("customers"),
         F.count_distinct("invoice_no").alias("invoices"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("quantity").alias("units"),
-        F.sum(revenue()).alias("revenue"),
+        F.sum("n_lines").alias("lines"),
+        F.sum("n_units").alias("units"),
+        F.sum("n_value").alias("revenue"),
     )
     total = F.sum("revenue").over(Window.partitionBy())
     return per_country.withColumn("share_of_revenue", ratio("revenue", total))
