@@ -141,6 +141,54 @@ def approx_membership_counts(
     )
 
 
+def growth_accounting(clean: DataFrame) -> DataFrame:
+    """Monthly growth accounting of active customers.
+
+    For every calendar month from the first to the last active month:
+    active_customers splits into new (first active month), retained (also
+    active the month before) and resurrected (active again after a gap);
+    churned counts customers active the month before but not this month.
+    Law: active(m) = active(m - 1) - churned(m) + new(m) + resurrected(m).
+    Customer-months are distinct pairs combined map-side; each customer's
+    window holds at most one row per calendar month.
+    """
+    pairs = clean.where(F.col("invoice_date").isNotNull()).select(
+        "customer_id", month_start("invoice_date").alias("month")
+    ).distinct()
+    w = Window.partitionBy("customer_id").orderBy("month")
+    prev, nxt = F.lag("month").over(w), F.lead("month").over(w)
+    tagged = pairs.select(
+        "month",
+        F.when(prev.isNull(), F.lit("new"))
+        .when(prev == F.add_months("month", -1), F.lit("retained"))
+        .otherwise(F.lit("resurrected"))
+        .alias("status"),
+        F.when(nxt.isNull() | (nxt > F.add_months("month", 1)), F.add_months("month", 1)).alias(
+            "churn_month"
+        ),
+    )
+    active = tagged.groupBy("month").agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        F.count_if(F.col("status") == "new").alias("new_customers"),
+        F.count_if(F.col("status") == "retained").alias("retained_customers"),
+        F.count_if(F.col("status") == "resurrected").alias("resurrected_customers"),
+    )
+    churned = tagged.where(F.col("churn_month").isNotNull()).groupBy(
+        F.col("churn_month").alias("month")
+    ).agg(F.count(F.lit(1)).alias("churned_customers"))
+    # The span is one row per calendar month between the first and last active month.
+    span = pairs.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).select(
+        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    out = span.join(active, "month", "left").join(churned, "month", "left")
+    counts = [
+        "active_customers", "new_customers", "retained_customers",
+        "resurrected_customers", "churned_customers",
+    ]
+    return out.select("month", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                                 for c in counts])
+
+
 def cohort_period_cells(membership: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:
     """One row per dated cohort and period: customers, period-1 customers and whether observed.
 
@@ -350,3 +398,33 @@ SELECT period, CAST(count(*) AS BIGINT) AS cohorts,
        CAST(sum(customers) AS DOUBLE) / nullif(sum(starting), 0) * 100 AS retention_rate
 FROM cells GROUP BY period
 """
+
+# DuckDB statement of the monthly growth accounting.
+GROWTH_ACCOUNTING_SQL = _MEMBERSHIP_CTE + """
+, pairs AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS month
+  FROM clean WHERE invoice_date IS NOT NULL
+), statuses AS (
+  SELECT month,
+         CASE WHEN lag(month) OVER w IS NULL THEN 'new'
+              WHEN lag(month) OVER w = CAST(month - INTERVAL 1 MONTH AS DATE) THEN 'retained'
+              ELSE 'resurrected' END AS status,
+         CASE WHEN lead(month) OVER w IS NULL
+                OR lead(month) OVER w > CAST(month + INTERVAL 1 MONTH AS DATE)
+              THEN CAST(month + INTERVAL 1 MONTH AS DATE) END AS churn_month
+  FROM pairs WINDOW w AS (PARTITION BY customer_id ORDER BY month)
+), span AS (
+  SELECT CAST(m AS DATE) AS month
+  FROM (SELECT min(month) AS lo, max(month) AS hi FROM pairs) b,
+       generate_series(b.lo, b.hi, INTERVAL 1 MONTH) AS g(m)
+)
+SELECT s.month,
+       CAST(count(*) FILTER (WHERE t.status IS NOT NULL) AS BIGINT) AS active_customers,
+       CAST(count(*) FILTER (WHERE t.status = 'new') AS BIGINT) AS new_customers,
+       CAST(count(*) FILTER (WHERE t.status = 'retained') AS BIGINT) AS retained_customers,
+       CAST(count(*) FILTER (WHERE t.status = 'resurrected') AS BIGINT) AS resurrected_customers,
+       CAST((SELECT count(*) FROM statuses c WHERE c.churn_month = s.month) AS BIGINT)
+         AS churned_customers
+FROM span s LEFT JOIN statuses t ON t.month = s.month
+GROUP BY s.month
+"""

@@ -296,3 +296,7 @@ def cohort_average_retention(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def epi_case_surge_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return epidemic.case_surge_alerts(case_reports(spark, base_dir))
+
+
+def retail_growth_accounting(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cohorts.growth_accounting(_facts(spark, base_dir))

@@ -147,3 +147,14 @@ def test_results_do_not_depend_on_partitioning_or_time_zone(spark, data_root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert first == again
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_growth_accounting_identity(spark, data_root, folder):
+    rows = sorted(queries.retail_growth_accounting(spark, f"{data_root}/{folder}").collect())
+    assert rows and rows[0].active_customers == rows[0].new_customers
+    for before, now in zip(rows, rows[1:]):
+        assert now.active_customers == now.new_customers + now.retained_customers \
+            + now.resurrected_customers
+        assert now.active_customers == before.active_customers - now.churned_customers \
+            + now.new_customers + now.resurrected_customers
