@@ -300,3 +300,7 @@ def epi_case_surge_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def retail_growth_accounting(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohorts.growth_accounting(_facts(spark, base_dir))
+
+
+def epi_reporting_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return epidemic.reporting_gaps(case_reports(spark, base_dir))
