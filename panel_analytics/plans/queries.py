@@ -23,6 +23,11 @@ def _facts(spark: SparkSession, base_dir: str) -> DataFrame:
     return retail.clean_facts(invoice_lines(spark, base_dir))
 
 
+def _who_when(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Key, date and customer of the cleaned lines, for analyses of who bought when."""
+    return retail.clean_facts(invoice_lines(spark, base_dir), with_price=False)
+
+
 # Retail cleaning and summaries.
 
 def retail_clean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -70,25 +75,25 @@ def approx_customer_spend_quantiles(spark: SparkSession, base_dir: str) -> DataF
 
 
 def approx_monthly_active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return retail.monthly_active_customers_approx(_facts(spark, base_dir))
+    return retail.monthly_active_customers_approx(_who_when(spark, base_dir))
 
 
 # Cohorts.
 
 def cohort_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.assign_cohorts(_facts(spark, base_dir))
+    return cohorts.assign_cohorts(_who_when(spark, base_dir))
 
 
 def cohort_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.cohort_activity(_facts(spark, base_dir))
+    return cohorts.cohort_activity(_who_when(spark, base_dir))
 
 
 def cohort_membership(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.cohort_membership(_facts(spark, base_dir))
+    return cohorts.cohort_membership(_who_when(spark, base_dir))
 
 
 def cohort_retention_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.retention_matrix(cohorts.cohort_membership(_facts(spark, base_dir)))
+    return cohorts.retention_matrix(cohorts.cohort_membership(_who_when(spark, base_dir)))
 
 
 def cohort_retention_rate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,11 +109,11 @@ def cohort_retention_by_country(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def approx_cohort_membership_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.approx_membership_counts(_facts(spark, base_dir))
+    return cohorts.approx_membership_counts(_who_when(spark, base_dir))
 
 
 def cohort_retention_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.retention_forecast(cohorts.cohort_membership(_facts(spark, base_dir)))
+    return cohorts.retention_forecast(cohorts.cohort_membership(_who_when(spark, base_dir)))
 
 
 # Epidemic case reports.
@@ -291,7 +296,7 @@ def customer_return_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cohort_average_retention(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.average_retention(cohorts.cohort_membership(_facts(spark, base_dir)))
+    return cohorts.average_retention(cohorts.cohort_membership(_who_when(spark, base_dir)))
 
 
 def epi_case_surge_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -299,7 +304,7 @@ def epi_case_surge_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def retail_growth_accounting(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cohorts.growth_accounting(_facts(spark, base_dir))
+    return cohorts.growth_accounting(_who_when(spark, base_dir))
 
 
 def epi_reporting_gaps(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -57,18 +57,18 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 FACT_COLUMNS = [*DUPLICATE_KEY, "invoice_date", "customer_id", "unit_price"]
 
 
-def clean_facts(lines: DataFrame) -> DataFrame:
-    """Key, invoice_date, customer_id and unit_price of the cleaned lines.
+def clean_facts(lines: DataFrame, with_price: bool = True) -> DataFrame:
+    """Key, invoice_date, customer_id and (by default) unit_price of the cleaned lines.
 
     Equal to projecting :func:`clean_lines` on these columns: they are a prefix
     of the keep order, so the kept line's values are the smallest (date,
-    customer, price) of its key whatever description and country break later
-    ties. Leaving out the free-text columns keeps them out of the scan, the
-    shuffle and the sort.
+    customer[, price]) of its key whatever later fields break ties. Leaving out
+    the free-text columns (and the price, for analyses of who bought when)
+    keeps them out of the scan, the shuffle and the sort.
     """
-    return keep_first(
-        valid_lines(lines).select(*FACT_COLUMNS), DUPLICATE_KEY, KEEP_ORDER[:3]
-    )
+    order = KEEP_ORDER[:3] if with_price else KEEP_ORDER[:2]
+    columns = [*DUPLICATE_KEY, *order]
+    return keep_first(valid_lines(lines).select(*columns), DUPLICATE_KEY, order)
 
 
 def revenue() -> Column:

@@ -34,6 +34,8 @@ def test_clean_facts_equal_projection_of_clean(spark):
     df = retail_df(spark)
     full = retail.clean_lines(df).select(*retail.FACT_COLUMNS)
     assert sorted(full.collect()) == sorted(retail.clean_facts(df).collect())
+    narrow = retail.clean_lines(df).select(*retail.DUPLICATE_KEY, "invoice_date", "customer_id")
+    assert sorted(narrow.collect()) == sorted(retail.clean_facts(df, with_price=False).collect())
 
 
 def test_rejected_reasons(spark):
