@@ -34,12 +34,14 @@ BATCHES = [
 ]
 
 
-def test_stream_clean_equals_batch_clean_across_restarts(spark):
+@pytest.mark.parametrize("compact_every", [None, 1, 2])
+def test_stream_clean_equals_batch_clean_across_restarts(spark, compact_every):
     landing, table, checkpoint = _folders(spark)
     for n, rows in enumerate(BATCHES):
         _drop(spark, retail_df(spark, rows), landing, n)
         out = stream_retail.stream_clean_lines(
-            spark, f"{landing}/*", table, checkpoint, files_per_batch=1
+            spark, f"{landing}/*", table, checkpoint, files_per_batch=1,
+            compact_every=compact_every,
         )
     assert _rows(out) == _rows(retail.clean_lines(retail_df(spark)))
 
@@ -54,12 +56,14 @@ def test_stream_audit_counts_each_row_once_across_restarts(spark):
     assert _rows(out) == _rows(retail.cleaning_audit(retail_df(spark)))
 
 
-def test_stream_retention_matrix_moves_customer_to_earlier_cohort(spark):
+@pytest.mark.parametrize("compact_every", [None, 1])
+def test_stream_retention_matrix_moves_customer_to_earlier_cohort(spark, compact_every):
     landing, folder, checkpoint = _folders(spark)
     for n, rows in enumerate(BATCHES):
         _drop(spark, retail_df(spark, rows), landing, n)
         out = stream_retail.stream_retention_matrix(
-            spark, f"{landing}/*", folder, checkpoint, files_per_batch=1
+            spark, f"{landing}/*", folder, checkpoint, files_per_batch=1,
+            compact_every=compact_every,
         )
         feb = [r.period_1 for r in out.collect() if r.cohort_date == dt.date(2011, 2, 1)]
         if n == 1:
