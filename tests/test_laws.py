@@ -1,5 +1,7 @@
 """Laws the results must obey on the shared tables, and the approximate queries' error bounds."""
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,10 +68,15 @@ def test_approximate_counts_within_bounds(spark, data_root, folder):
     assert all(abs(est[m] - x) <= max(0.05 * x, 2) for m, x in monthly.items())
 
 
+def _close(a, b):
+    return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+
+
 def _rank_ok(values, q, got, slack):
+    # Sums of doubles may differ in the last bits with summation order.
     values = sorted(values)
     n = len(values)
-    ranks = [i + 1 for i, v in enumerate(values) if v == got]
+    ranks = [i + 1 for i, v in enumerate(values) if _close(v, got)]
     return any(abs(r - q * n) <= slack * n + 1 for r in ranks)
 
 
@@ -78,7 +85,7 @@ def test_spend_quantiles_within_rank_bounds(spark, data_root, folder):
     base = f"{data_root}/{folder}"
     spend = [r.revenue for r in queries.retail_customer_summary(spark, base).collect()]
     row = queries.approx_customer_spend_quantiles(spark, base).collect()[0]
-    assert row.customers == len(spend) and row.max_revenue == max(spend)
+    assert row.customers == len(spend) and _close(row.max_revenue, max(spend))
     for q, got in [(0.5, row.p50), (0.9, row.p90), (0.99, row.p99)]:
         assert _rank_ok(spend, q, got, 0.005)
 
