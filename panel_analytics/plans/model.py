@@ -20,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panel_analytics.functions import month_index
+from panel_analytics.functions import month_index, month_start
 from panel_analytics.plans.cohorts import customer_months
 from panel_analytics.plans.retail import revenue
 
@@ -88,11 +88,10 @@ def score(model, rows: DataFrame) -> DataFrame:
 
 def customer_return_scores(clean: DataFrame) -> DataFrame:
     """Each customer's chance of buying again within three months of their latest active month."""
-    features = customer_month_features(clean).cache()
-    # One scalar: the latest observed month.
-    last_month = features.agg(F.max("order_month")).first()[0]
+    features = customer_month_features(clean)
+    # One scalar: the latest month with a dated clean line.
+    last_month = clean.agg(F.max(month_start("invoice_date"))).first()[0]
     if last_month is None:
-        features.unpersist()
         return clean.sparkSession.createDataFrame(
             [],
             "customer_id bigint, cohort_date date, last_active_month date, active_months double, "
