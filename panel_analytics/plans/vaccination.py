@@ -48,18 +48,35 @@ def dose_pairs(
     return c.join(v, ["location", "date"], "inner")
 
 
+def with_running_doses(pairs: DataFrame) -> DataFrame:
+    """Kept pairs with ``total_vaccination_rolling``: doses of the location up to their date.
+
+    Doses are first summed per (location, date), combined map-side, so the
+    running-sum window of a location holds one row per day however many
+    repeated reports it has; the daily totals are then joined back to the pairs.
+    Equal dates share one total, as with a RANGE frame over the pairs.
+    """
+    daily = pairs.groupBy("location", "date").agg(F.sum("doses").alias("day_doses"))
+    running = daily.select(
+        "location",
+        "date",
+        running_sum("day_doses", ["location"], "date").alias("total_vaccination_rolling"),
+    )
+    return pairs.join(running, ["location", "date"], "inner")
+
+
 def rolling_vaccinations(
     cases: DataFrame, vacc: DataFrame, place: str = DEFAULT_PLACE, ordered: bool = True
 ) -> DataFrame:
     """Kept pairs with their doses and the running dose total of their location."""
-    pairs = dose_pairs(cases, vacc, place)
+    pairs = with_running_doses(dose_pairs(cases, vacc, place))
     out = pairs.select(
         "continent",
         "location",
         "date",
         "population",
         F.col("doses").alias("new_vaccinations"),
-        running_sum("doses", ["location"], "date").alias("total_vaccination_rolling"),
+        "total_vaccination_rolling",
     )
     if ordered:
         out = out.orderBy(

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panel_analytics.functions import contains_text
-from panel_analytics.operators import running_sum
 from panel_analytics.plans.epidemic import DEFAULT_PLACE, countries
-from panel_analytics.plans.vaccination import with_doses
+from panel_analytics.plans.vaccination import with_doses, with_running_doses
 from panel_analytics.schemas import CASE_REPORTS, VACCINATION_REPORTS
 from panel_analytics.streaming.versioned import read_all, read_latest, run_to_end, write_batch
 
@@ -35,13 +34,13 @@ def _trigger(writer, once: bool):
 
 def running_doses(pairs: DataFrame) -> DataFrame:
     """Running dose totals per location over every kept pair so far (equal dates share a total)."""
-    return pairs.select(
+    return with_running_doses(pairs).select(
         "continent",
         "location",
         "date",
         "population",
         F.col("doses").alias("new_vaccinations"),
-        running_sum("doses", ["location"], "date").alias("total_vaccination_rolling"),
+        "total_vaccination_rolling",
     )
 
 
