@@ -101,7 +101,11 @@ def lines_by_outcome(lines: DataFrame) -> DataFrame:
 
     Rules in order: null_customer, bad_quantity, bad_price, then duplicate for
     a valid line that loses to another copy of its key. Invalid lines never
-    enter the shuffle; valid lines are ranked once per duplicate key.
+    enter a shuffle. The kept lines come from the limited window of
+    :func:`clean_lines`; the duplicates are the valid lines minus the kept ones
+    as a multiset (``exceptAll``), which Spark computes by counting whole rows
+    with map-side combining, so a key with a huge number of copies is never
+    gathered into one task.
     """
     reason = (
         F.when(F.col("customer_id").isNull(), F.lit("null_customer"))
@@ -109,12 +113,11 @@ def lines_by_outcome(lines: DataFrame) -> DataFrame:
         .otherwise(F.lit("bad_price"))
     )
     invalid = lines.where(~is_valid()).select(*LINE_COLUMNS, reason.alias("outcome"))
-    w = Window.partitionBy(*DUPLICATE_KEY).orderBy(*[F.asc_nulls_first(c) for c in KEEP_ORDER])
-    ranked = valid_lines(lines).select(*LINE_COLUMNS).withColumn(
-        "outcome",
-        F.when(F.row_number().over(w) == 1, F.lit(CLEAN)).otherwise(F.lit("duplicate")),
-    )
-    return invalid.unionByName(ranked)
+    kept = clean_lines(lines).select(*LINE_COLUMNS)
+    losers = valid_lines(lines).select(*LINE_COLUMNS).exceptAll(kept)
+    return invalid.unionByName(
+        kept.withColumn("outcome", F.lit(CLEAN))
+    ).unionByName(losers.withColumn("outcome", F.lit("duplicate")))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
