@@ -153,16 +153,23 @@ def vaccination_view_sql(
         f"THEN try_cast(regexp_extract({trimmed}, R'^([+-]?[0-9]+)', 1) AS BIGINT) END"
     )
     return f"""
-SELECT continent, location, date, population, new_vaccinations, total_vaccinations,
-       sum(new_vaccinations) OVER (PARTITION BY location ORDER BY date
-         RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total_vaccination_rundown
-FROM (
-  SELECT c.continent, c.location, c.date, c.population,
-         {doses} AS new_vaccinations, v.total_vaccinations
-  FROM {cases_table} c JOIN {vacc_table} v ON c.location = v.location AND c.date = v.date
-  WHERE c.continent IS NOT NULL
-    AND instr(lower(c.location), lower('{lit}')) > 0
-) WHERE new_vaccinations > 1
+WITH pairs AS (
+  SELECT * FROM (
+    SELECT c.continent, c.location, c.date, c.population,
+           {doses} AS new_vaccinations, v.total_vaccinations
+    FROM {cases_table} c JOIN {vacc_table} v ON c.location = v.location AND c.date = v.date
+    WHERE c.continent IS NOT NULL
+      AND instr(lower(c.location), lower('{lit}')) > 0
+  ) WHERE new_vaccinations > 1
+), daily AS (
+  SELECT location, date, sum(new_vaccinations) OVER (PARTITION BY location ORDER BY date
+           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total_vaccination_rundown
+  FROM (SELECT location, date, sum(new_vaccinations) AS new_vaccinations
+        FROM pairs GROUP BY location, date)
+)
+SELECT p.continent, p.location, p.date, p.population, p.new_vaccinations,
+       p.total_vaccinations, d.total_vaccination_rundown
+FROM pairs p JOIN daily d ON p.location = d.location AND p.date = d.date
 """
 
 
