@@ -2,10 +2,12 @@
 
 When one key holds a large share of the rows (a wholesale customer with a tenth
 of all invoice lines), a plain shuffle join sends all of that key's rows to one
-task. Here each large-side row gets a salt from a hash of its own columns and
-the per-key side is repeated once per salt, so a hot key's rows spread over
-``salts`` tasks. The per-key side must hold one row per key (it grows with
-keys, not with rows), which keeps the repetition cheap.
+task. Hot keys are found first: a count per key, combined map-side, keeping at
+most ``max_hot_keys`` keys with more than ``hot_rows`` rows (a fixed bound, so
+broadcasting them is safe). Rows of a hot key get a salt from a hash of their
+own columns and that key's per-key row is repeated once per salt, so a hot
+key's rows spread over ``salts`` tasks; every other key joins as usual with
+salt 0. The per-key side must hold one row per key.
 """
 
 from __future__ import annotations
@@ -16,20 +18,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALT = "__salt"
+HOT = "__hot"
+
+
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], hot_rows: int, max_hot_keys: int = 10_000
+) -> DataFrame:
+    """Keys with more than ``hot_rows`` rows, at most ``max_hot_keys`` of the largest."""
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    return (
+        counts.where(F.col("__n") > hot_rows)
+        .orderBy(F.desc("__n"))
+        .limit(max_hot_keys)
+        .select(*keys, F.lit(True).alias(HOT))
+    )
 
 
 def join_per_key(
     rows: DataFrame,
     per_key: DataFrame,
     keys: Sequence[str],
-    salts: int = 16,
+    salts: int = 64,
+    hot_rows: int = 1_000_000,
     how: str = "inner",
+    max_hot_keys: int = 10_000,
 ) -> DataFrame:
-    """Joins ``per_key`` (one row per key) onto ``rows``, spreading each key over ``salts`` tasks."""
-    salted_rows = rows.withColumn(
-        SALT, F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salts))
-    )
-    repeated = per_key.withColumn(
-        SALT, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long")))
-    )
+    """Joins ``per_key`` (one row per key) onto ``rows``, spreading hot keys over ``salts`` tasks."""
+    hot = F.broadcast(hot_keys(rows, keys, hot_rows, max_hot_keys))
+    salted_rows = rows.join(hot, list(keys), "left").withColumn(
+        SALT,
+        F.when(
+            F.col(HOT), F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salts))
+        ).otherwise(F.lit(0).cast("long")),
+    ).drop(HOT)
+    repeated = per_key.join(hot, list(keys), "left").withColumn(
+        SALT,
+        F.explode(
+            F.when(
+                F.col(HOT),
+                F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long")),
+            ).otherwise(F.array(F.lit(0).cast("long")))
+        ),
+    ).drop(HOT)
     return salted_rows.join(repeated, [*keys, SALT], how).drop(SALT)
