@@ -115,3 +115,27 @@ def test_stream_clean_on_odd_table(spark, data_root, folder):
     out = stream_retail.stream_clean_lines(spark, landing, table, checkpoint, files_per_batch=1)
     assert out.exceptAll(retail.clean_lines(lines)).count() == 0
     assert retail.clean_lines(lines).exceptAll(out).count() == 0
+
+
+def test_compaction_keeps_latest_rows_and_running_sums(spark):
+    from pyspark.sql import types as T
+
+    from panel_analytics.streaming.versioned import compact, read_all, read_latest, write_batch
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    root = stable_path(spark, "tests", f"versioned-{uuid.uuid4().hex}")
+    batches = [[("a", 1), ("b", 5)], [("a", 2)], [("c", 7), ("b", -5)], [("a", 4)]]
+    for sums in (False, True):
+        folder = f"{root}/{'sums' if sums else 'latest'}"
+        for n, rows in enumerate(batches):
+            write_batch(spark.createDataFrame(rows, schema), folder, n)
+            if n == 1:
+                compact(spark, folder, schema, ["k"], sum_columns=["v"] if sums else ())
+        if sums:
+            got = read_all(spark, folder, schema).groupBy("k").agg(F.sum("v").alias("v"))
+            assert _rows(got) == [("a", 7), ("b", 0), ("c", 7)]
+        else:
+            assert _rows(read_latest(spark, folder, schema, ["k"])) == [
+                ("a", 4), ("b", -5), ("c", 7)]
+            assert _rows(read_latest(spark, folder, schema, ["k"], before=2)) == [
+                ("a", 2), ("b", 5)]
