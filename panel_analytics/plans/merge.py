@@ -1,80 +1,98 @@
 """Keep a cleaned-lines table current by merging batches of raw lines into it.
 
-The table is copy-on-write: each merge writes a new version holding, for every
-duplicate key, the row that cleaning would keep over all batches so far. A
-small ledger records which batch produced which version; a ledger entry is
-written only after its version is complete, so it is the commit point. After a
-stop, batches already in the ledger are skipped and an unfinished version is
+The table is a series of committed segments: each merge cleans its batch and
+writes only those rows as a new segment, so the cost of a merge follows the
+batch, not the table. Reading keeps, for every duplicate key, the first row in
+the cleaning order across all segments, which is the row cleaning would keep
+over all batches so far; an earlier copy arriving in a later batch therefore
+replaces the kept row. ``compact`` folds the committed segments into a
+snapshot so reads stay proportional to the table plus recent segments.
+
+A small ledger records which batch produced which segment. A ledger entry is
+written only after its segment is complete, so it is the commit point: after a
+stop, batches already in the ledger are skipped and an unfinished segment is
 simply written again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from panel_analytics.operators import keep_first
 from panel_analytics.plans.retail import DUPLICATE_KEY, KEEP_ORDER, LINE_COLUMNS, clean_lines
+from panel_analytics.schemas import INVOICE_LINES
+from panel_analytics.sources.versioned import compact, read_all, write_batch
+
+_FIELDS = {f.name: f for f in INVOICE_LINES.fields}
+SEGMENT_SCHEMA = T.StructType([_FIELDS[c] for c in LINE_COLUMNS])
+
+
+def _keep_first(rows: DataFrame) -> DataFrame:
+    return keep_first(rows.select(*LINE_COLUMNS), DUPLICATE_KEY, KEEP_ORDER)
 
 
 class CleanLinesTable:
     """A cleaned invoice-lines table at ``folder`` that absorbs raw batches by key."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, compact_every: int | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.folder}/versions/v={version}"
+        self.segments = f"{self.folder}/segments"
+        self.compact_every = compact_every
 
     def _ledger_path(self, batch_id: str) -> str:
         return f"{self.folder}/ledger/batch={batch_id}"
 
     def ledger(self) -> DataFrame:
-        """Merged batches: (batch_id, version), one row per batch."""
+        """Merged batches: (batch_id, segment), one row per batch."""
         try:
             return self.spark.read.parquet(f"{self.folder}/ledger/*").select(
-                "batch_id", "version"
+                "batch_id", "segment"
             )
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], "batch_id string, version long")
+                return self.spark.createDataFrame([], "batch_id string, segment long")
             raise
 
     def _committed(self) -> dict[str, int]:
         # The ledger has one small row per merged batch.
-        return {r.batch_id: r.version for r in self.ledger().collect()}
+        return {r.batch_id: r.segment for r in self.ledger().collect()}
 
     def current(self) -> DataFrame:
-        """The table as of the last committed merge."""
+        """The table as of the last committed merge: the eight line columns plus dup_value."""
         committed = self._committed()
-        if not committed:
-            return self.spark.createDataFrame([], clean_lines(self._empty_lines()).schema)
-        return self.spark.read.parquet(self._version_path(max(committed.values())))
-
-    def _empty_lines(self) -> DataFrame:
-        from panel_analytics.schemas import INVOICE_LINES
-
-        return self.spark.createDataFrame([], INVOICE_LINES)
+        last = max(committed.values(), default=0)
+        rows = read_all(self.spark, self.segments, SEGMENT_SCHEMA, before=last + 1)
+        return keep_first(
+            rows.select(*LINE_COLUMNS), DUPLICATE_KEY, KEEP_ORDER, rank_col="dup_value"
+        )
 
     def merge(self, batch_id: str, raw_lines: DataFrame) -> bool:
         """Merges one batch of raw lines; returns False when it was merged before."""
         committed = self._committed()
         if batch_id in committed:
             return False
-        version = max(committed.values(), default=0) + 1
-        incoming = clean_lines(raw_lines).select(*LINE_COLUMNS)
-        if committed:
-            base = self.spark.read.parquet(
-                self._version_path(max(committed.values()))
-            ).select(*LINE_COLUMNS)
-            incoming = base.unionByName(incoming)
-        merged = keep_first(incoming, DUPLICATE_KEY, KEEP_ORDER, rank_col="dup_value")
-        merged.write.mode("overwrite").parquet(self._version_path(version))
+        segment = max(committed.values(), default=0) + 1
+        write_batch(clean_lines(raw_lines).select(*LINE_COLUMNS), self.segments, segment)
         self.spark.createDataFrame(
-            [(batch_id, version)], "batch_id string, version long"
+            [(batch_id, segment)], "batch_id string, segment long"
         ).write.mode("overwrite").parquet(self._ledger_path(batch_id))
+        if self.compact_every and segment % self.compact_every == 0:
+            self.compact(segment)
         return True
 
+    def compact(self, upto: int | None = None) -> int | None:
+        """Folds committed segments up to ``upto`` (default: the last committed) into a snapshot."""
+        if upto is None:
+            upto = max(self._committed().values(), default=0)
+        if not upto:
+            return None
+        return compact(
+            self.spark, self.segments, SEGMENT_SCHEMA, DUPLICATE_KEY, upto=upto,
+            reduce=_keep_first,
+        )
+
     def merge_all(self, batches: list[tuple[str, DataFrame]]) -> DataFrame:
         for batch_id, lines in batches:
             self.merge(batch_id, lines)

@@ -10,7 +10,8 @@ from panel_analytics.functions import contains_text
 from panel_analytics.plans.epidemic import DEFAULT_PLACE, countries
 from panel_analytics.plans.vaccination import with_doses, with_running_doses
 from panel_analytics.schemas import CASE_REPORTS, VACCINATION_REPORTS
-from panel_analytics.streaming.versioned import read_all, read_latest, run_to_end, write_batch
+from panel_analytics.sources.versioned import read_all, read_latest, write_batch
+from panel_analytics.streaming import run_to_end
 
 PAIR_SCHEMA = T.StructType([
     T.StructField("continent", T.StringType()),

@@ -99,8 +99,8 @@ def test_merge_equals_clean_whatever_the_split_and_restart(spark):
         [rows[i::3] for i in range(3)],
         [[r] for r in reversed(rows)],
     ]
-    for split in splits:
-        table = CleanLinesTable(spark, _folder(spark, "merge"))
+    for split, every in zip(splits, (None, 2, 3)):
+        table = CleanLinesTable(spark, _folder(spark, "merge"), compact_every=every)
         for n, part in enumerate(split):
             table.merge(f"b{n}", retail_df(spark, part))
             # A replayed batch is skipped.
@@ -112,10 +112,13 @@ def test_merge_restart_after_unfinished_version(spark):
     folder = _folder(spark, "merge-stop")
     table = CleanLinesTable(spark, folder)
     table.merge("b0", retail_df(spark, RETAIL_ROWS[:6]))
-    # A stopped run wrote version 2 but never recorded it; the next run redoes it.
-    retail.clean_lines(retail_df(spark, RETAIL_ROWS[6:])).write.parquet(f"{folder}/versions/v=2")
+    # A stopped run wrote segment 2 but never recorded it; readers ignore it and
+    # the next run writes it again.
+    retail.clean_lines(retail_df(spark, RETAIL_ROWS[:3])).drop("dup_value").write.parquet(
+        f"{folder}/segments/batch_id=2")
     again = CleanLinesTable(spark, folder)
     assert [r.batch_id for r in again.ledger().collect()] == ["b0"]
+    assert _rows(again.current()) == _rows(retail.clean_lines(retail_df(spark, RETAIL_ROWS[:6])))
     again.merge("b1", retail_df(spark, RETAIL_ROWS[6:]))
     assert _rows(again.current()) == _rows(retail.clean_lines(retail_df(spark)))
 

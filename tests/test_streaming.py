@@ -120,7 +120,7 @@ def test_stream_clean_on_odd_table(spark, data_root, folder):
 def test_compaction_keeps_latest_rows_and_running_sums(spark):
     from pyspark.sql import types as T
 
-    from panel_analytics.streaming.versioned import compact, read_all, read_latest, write_batch
+    from panel_analytics.sources.versioned import compact, read_all, read_latest, write_batch
 
     schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
     root = stable_path(spark, "tests", f"versioned-{uuid.uuid4().hex}")
