@@ -31,208 +31,282 @@ def _who_when(spark: SparkSession, base_dir: str) -> DataFrame:
 # Retail cleaning and summaries.
 
 def retail_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned invoice lines: known customer, positive quantity and price, earliest copy per
+    (invoice, stock code, quantity).
+    """
     return _clean(spark, base_dir)
 
 
 def retail_cleaning_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row of counts at each cleaning stage: total, NULL customer, with customer, valid,
+    duplicate, clean.
+    """
     return retail.cleaning_audit(invoice_lines(spark, base_dir))
 
 
 def retail_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid duplicate keys that occur more than once and how their copies differ (prices,
+    dates, exact copies).
+    """
     return retail.duplicate_report(invoice_lines(spark, base_dir))
 
 
 def retail_description_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stock codes with several product texts, counted exactly and after folding case and edge
+    blanks.
+    """
     return retail.description_conflicts(invoice_lines(spark, base_dir))
 
 
 def retail_invoice_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines, units and revenue per invoice of cleaned lines, with its customer and date."""
     return retail.invoice_totals(_facts(spark, base_dir))
 
 
 def retail_monthly_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active customers, invoices, lines, units and revenue per calendar month of cleaned lines."""
     return retail.monthly_summary(_facts(spark, base_dir))
 
 
 def retail_cancellations_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cancelled invoices, lines, units, value and customers per month, from raw 'C' invoices."""
     return retail.cancellations_by_month(invoice_lines(spark, base_dir))
 
 
 def retail_customer_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-customer profile: cohort month, first and last purchase, invoices, lines, units,
+    revenue, active months.
+    """
     return retail.customer_summary(_facts(spark, base_dir))
 
 
 def retail_product_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines, units, revenue, customers and invoices per exact stock code."""
     return retail.product_revenue(_facts(spark, base_dir))
 
 
 def retail_country_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers, invoices, lines, units and revenue per country, with its share of all revenue."""
     return retail.country_summary(_clean(spark, base_dir))
 
 
 def approx_customer_spend_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact customer count and maximum, approximate median, 90th and 99th percentile of
+    revenue per customer.
+    """
     return retail.customer_spend_quantiles(_facts(spark, base_dir))
 
 
 def approx_monthly_active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct active customers per month (HyperLogLog++), for logs too large for
+    exact counts.
+    """
     return retail.monthly_active_customers_approx(_who_when(spark, base_dir))
 
 
 # Cohorts.
 
 def cohort_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's first purchase among cleaned lines, with its calendar year and month."""
     return cohorts.assign_cohorts(_who_when(spark, base_dir))
 
 
 def cohort_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every cleaned line tagged with its customer's cohort month, its own month and the period
+    index.
+    """
     return cohorts.cohort_activity(_who_when(spark, base_dir))
 
 
 def cohort_membership(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per customer and active period: (customer_number, cohort_date, cohort_index)."""
     return cohorts.cohort_membership(_who_when(spark, base_dir))
 
 
 def cohort_retention_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active customers per monthly cohort in periods 1 to 13 (zeros for empty cells); the
+    flagship result.
+    """
     return cohorts.retention_matrix(cohorts.cohort_membership(_who_when(spark, base_dir)))
 
 
 def cohort_retention_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The retention matrix as percentages of each cohort's period 1."""
     return cohorts.retention_rate(cohort_retention_matrix(spark, base_dir))
 
 
 def cohort_revenue_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per monthly cohort in periods 1 to 13."""
     return cohorts.revenue_matrix(_facts(spark, base_dir))
 
 
 def cohort_retention_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The retention matrix split by each customer's country."""
     return cohorts.retention_by_country(_clean(spark, base_dir))
 
 
 def approx_cohort_membership_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The retention matrix with HyperLogLog++ estimates of distinct customers per cell."""
     return cohorts.approx_membership_counts(_who_when(spark, base_dir))
 
 
 def cohort_retention_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observed and chain-ladder forecast customers per cohort and period 1 to 13."""
     return cohorts.retention_forecast(cohorts.cohort_membership(_who_when(spark, base_dir)))
 
 
 # Epidemic case reports.
 
 def epi_country_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All columns of the country-level case rows (roll-ups left out), in date order."""
     return epidemic.country_rows(case_reports(spark, base_dir))
 
 
 def epi_case_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Location, date, cumulative and new cases, deaths and population of every row, by
+    location and date.
+    """
     return epidemic.case_series(case_reports(spark, base_dir))
 
 
 def epi_death_percentage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deaths as a percentage of cases per day for locations matching the default place,
+    largest first.
+    """
     return epidemic.death_percentage(case_reports(spark, base_dir))
 
 
 def epi_infection_percentage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cases as a percentage of population per day for locations matching the default place."""
     return epidemic.infection_percentage(case_reports(spark, base_dir))
 
 
 def epi_peak_infection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Peak cases and peak share of population per (location, population), roll-ups included."""
     return epidemic.peak_infection(case_reports(spark, base_dir))
 
 
 def epi_deaths_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Peak cumulative deaths per country-level location, largest first."""
     return epidemic.deaths_by_country(case_reports(spark, base_dir))
 
 
 def epi_deaths_by_continent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Peak cumulative deaths per stored roll-up location, largest first."""
     return epidemic.deaths_by_continent(case_reports(spark, base_dir))
 
 
 def epi_global_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sum of every country's peak cases and deaths, and deaths as a fraction of cases."""
     return epidemic.global_totals(case_reports(spark, base_dir))
 
 
 def epi_death_rate_by_population(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Peak deaths and peak deaths per population for each country (location, population)."""
     return epidemic.death_rate_by_population(case_reports(spark, base_dir))
 
 
 def epi_deaths_by_continent_summed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Deaths per continent summed from its countries' peaks, with the number of countries."""
     return epidemic.deaths_by_continent_summed(case_reports(spark, base_dir))
 
 
 def epi_report_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One case report per (location, date), the largest by a fixed column order."""
     return epidemic.report_dedup(case_reports(spark, base_dir))
 
 
 def epi_rollup_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored continent roll-up totals against summed country rows, per continent and day."""
     return epidemic.rollup_reconciliation(case_reports(spark, base_dir))
 
 
 def epi_latest_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest reported cumulative cases and deaths per location, next to the peak."""
     return epidemic.latest_by_location(case_reports(spark, base_dir))
 
 
 def epi_peak_daily_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Largest daily case report per location, the first day it occurred, and the largest daily
+    deaths.
+    """
     return epidemic.peak_daily_cases(case_reports(spark, base_dir))
 
 
 def epi_first_case_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First report, first case and first death date per location, and the days between them."""
     return epidemic.first_case_date(case_reports(spark, base_dir))
 
 
 def epi_weekly_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New cases and deaths per location and Monday-starting week, with the days reported."""
     return epidemic.weekly_cases(case_reports(spark, base_dir))
 
 
 def epi_seven_day_average(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Trailing seven-calendar-day mean, sum and count of daily new cases per location and date."""
     return epidemic.seven_day_average(case_reports(spark, base_dir))
 
 
 def epi_continent_daily_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily new cases and deaths per continent from country rows, with reporting locations."""
     return epidemic.continent_daily_totals(case_reports(spark, base_dir))
 
 
 def epi_location_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One descriptive row per location: continent, roll-up flag, population, span and coverage."""
     return epidemic.location_dimension(case_reports(spark, base_dir))
 
 
 def approx_death_percentage_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day, approximate median, 90th and 99th percentile of country death percentages."""
     return epidemic.death_percentage_quantiles(case_reports(spark, base_dir))
 
 
 # Vaccinations.
 
 def epi_rolling_vaccinations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Country case rows paired with dose reports above one dose, with running doses per
+    location.
+    """
     return vaccination.rolling_vaccinations(
         case_reports(spark, base_dir), vaccination_reports(spark, base_dir)
     )
 
 
 def epi_vaccination_percentage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running doses per location as a percentage of population (not capped at 100)."""
     return vaccination.vaccination_percentage(
         case_reports(spark, base_dir), vaccination_reports(spark, base_dir)
     )
 
 
 def epi_vaccination_peak_percentage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per location over all places: population, highest running doses and percentage."""
     return vaccination.vaccination_peak_percentage(
         case_reports(spark, base_dir), vaccination_reports(spark, base_dir)
     )
 
 
 def epi_case_vaccination_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every case row with its dose reports of equal location and date, where they exist."""
     return vaccination.case_vaccination_panel(
         case_reports(spark, base_dir), vaccination_reports(spark, base_dir)
     )
 
 
 def epi_vaccination_location_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per dose-reporting location: rows, days, span, parsed dose sum, unparsed rows, max total."""
     return vaccination.vaccination_location_summary(vaccination_reports(spark, base_dir))
 
 
 def epi_vaccination_text_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dose report rows per text form (null, blank, integer, decimal, padded, other)."""
     return vaccination.vaccination_text_audit(vaccination_reports(spark, base_dir))
 
 
 def epi_vaccination_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One dose report per (location, date), the largest by parsed doses, total and text."""
     return vaccination.vaccination_dedup(vaccination_reports(spark, base_dir))
 
 
@@ -240,6 +314,9 @@ def epi_vaccination_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 # so a rerun replaces them.
 
 def retail_rejected_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes clean and rejected lines apart, in one pass; returns every rejected line with its
+    reason.
+    """
     _, rejected = jobs.split_clean_and_rejected(
         spark, invoice_lines(spark, base_dir), stable_path(spark, "retail_rejected_lines")
     )
@@ -247,12 +324,16 @@ def retail_rejected_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def epi_series_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the flagged (location, date, check) rows to a quarantine table and returns them."""
     return jobs.series_validation_quarantine(
         spark, case_reports(spark, base_dir), stable_path(spark, "epi_series_validation")
     )
 
 
 def epi_vaccination_staged(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drops, creates and fills the typed staging table of running doses; returns it with the
+    percentage.
+    """
     return vaccination.stage_vaccinations(
         spark,
         case_reports(spark, base_dir),
@@ -262,12 +343,18 @@ def epi_vaccination_staged(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def epi_vaccination_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registers both inputs as views, publishes the live running-dose view and returns its
+    rows.
+    """
     case_reports(spark, base_dir).createOrReplaceTempView("case_reports")
     vaccination_reports(spark, base_dir).createOrReplaceTempView("vaccination_reports")
     return vaccination.publish_vaccination_view(spark)
 
 
 def epi_exploration_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes every epidemic exploration, stages doses, publishes the view; returns one row per
+    output.
+    """
     return jobs.exploration_batch(
         spark,
         case_reports(spark, base_dir),
@@ -277,6 +364,9 @@ def epi_exploration_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def retail_retention_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the cleaned snapshot, the customer-period table and the matrix; returns the
+    matrix.
+    """
     tables = jobs.retention_report(
         spark, invoice_lines(spark, base_dir), stable_path(spark, "retail_retention_report")
     )
@@ -286,26 +376,38 @@ def retail_retention_report(spark: SparkSession, base_dir: str) -> DataFrame:
 # Models and repairs.
 
 def epi_cumulative_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each location's cumulative cases repaired into the closest never-decreasing series."""
     return epidemic.cumulative_repair(case_reports(spark, base_dir))
 
 
 def customer_return_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's modelled chance of buying again within three months of their latest
+    active month.
+    """
     from panel_analytics.plans import model
 
     return model.customer_return_scores(_facts(spark, base_dir))
 
 
 def cohort_average_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The retention curve: retained over starting customers per period, over cohorts that
+    observed it.
+    """
     return cohorts.average_retention(cohorts.cohort_membership(_who_when(spark, base_dir)))
 
 
 def epi_case_surge_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days whose new cases exceed the location's trailing 28-day mean by three standard
+    deviations.
+    """
     return epidemic.case_surge_alerts(case_reports(spark, base_dir))
 
 
 def retail_growth_accounting(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active customers per month split into new, retained and resurrected, plus churned."""
     return cohorts.growth_accounting(_who_when(spark, base_dir))
 
 
 def epi_reporting_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of missing report days per location, with their first and last day and length."""
     return epidemic.reporting_gaps(case_reports(spark, base_dir))
