@@ -411,3 +411,8 @@ def retail_growth_accounting(spark: SparkSession, base_dir: str) -> DataFrame:
 def epi_reporting_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs of missing report days per location, with their first and last day and length."""
     return epidemic.reporting_gaps(case_reports(spark, base_dir))
+
+
+def approx_rolling_active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct customers active in each month and the two months before it."""
+    return retail.rolling_active_customers_approx(_who_when(spark, base_dir))

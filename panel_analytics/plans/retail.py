@@ -302,6 +302,30 @@ def monthly_active_customers_approx(clean: DataFrame, rsd: float = 0.01) -> Data
     )
 
 
+def rolling_active_customers_approx(
+    clean: DataFrame, months: int = 3, lg_config_k: int = 14
+) -> DataFrame:
+    """Approximate distinct customers active in each month and the ``months - 1`` before it.
+
+    A distinct count over a sliding window cannot be a window function, but
+    HyperLogLog sketches merge: one sketch is built per month (combined
+    map-side), and each month unions the sketches of its calendar window. The
+    window runs over one row per month, so a single partition suffices.
+    """
+    dated = clean.where(F.col("invoice_date").isNotNull())
+    sketches = dated.groupBy(month_start("invoice_date").alias("month")).agg(
+        F.hll_sketch_agg("customer_id", lg_config_k).alias("sketch")
+    )
+    month_number = F.year("month") * 12 + F.month("month")
+    window = Window.partitionBy().orderBy(month_number).rangeBetween(-(months - 1), 0)
+    return sketches.select(
+        "month",
+        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(window)).alias(
+            f"active_customers_{months}m"
+        ),
+    )
+
+
 # DuckDB statement of the cleaned lines.
 CLEAN_LINES_SQL = """
 WITH valid AS (

@@ -165,3 +165,28 @@ def test_growth_accounting_identity(spark, data_root, folder):
             + now.resurrected_customers
         assert now.active_customers == before.active_customers - now.churned_customers \
             + now.new_customers + now.resurrected_customers
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_rolling_active_customers_within_bounds(spark, data_root, folder):
+    import datetime as dt
+
+    base = f"{data_root}/{folder}"
+    facts = retail.clean_facts(invoice_lines(spark, base), with_price=False).where(
+        "invoice_date IS NOT NULL").select(
+        "customer_id", F.trunc(F.col("invoice_date").cast("date"), "month").alias("m")
+    ).distinct().collect()
+    by_month = {}
+    for r in facts:
+        by_month.setdefault(r.m, set()).add(r.customer_id)
+
+    def back(m, k):
+        y, mo = divmod(m.year * 12 + m.month - 1 - k, 12)
+        return dt.date(y, mo + 1, 1)
+
+    got = {r.month: r.active_customers_3m
+           for r in queries.approx_rolling_active_customers(spark, base).collect()}
+    assert set(got) == set(by_month)
+    for m, est in got.items():
+        exact = len(set().union(*[by_month.get(back(m, k), set()) for k in range(3)]))
+        assert abs(est - exact) <= max(0.05 * exact, 2), (m, est, exact)
