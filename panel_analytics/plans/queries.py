@@ -314,7 +314,7 @@ def epi_vaccination_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 # so a rerun replaces them.
 
 def retail_rejected_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Writes clean and rejected lines apart, in one pass; returns every rejected line with its
+    """Writes clean and rejected lines apart in one write; returns every rejected line with its
     reason.
     """
     _, rejected = jobs.split_clean_and_rejected(
