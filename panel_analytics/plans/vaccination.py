@@ -225,7 +225,7 @@ def vaccination_dedup(vacc: DataFrame) -> DataFrame:
 
 
 # Parsed doses in DuckDB: edge white space trimmed, decimal truncated toward zero.
-_DOSES_SQL = (
+DOSES_SQL = (
     "CASE WHEN regexp_full_match(regexp_replace(new_vaccinations, '^\\s+|\\s+$', '', 'g'), "
     "'[+-]?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(regexp_extract("
     "regexp_replace(new_vaccinations, '^\\s+|\\s+$', '', 'g'), '^([+-]?[0-9]+)', 1) AS BIGINT) END"
@@ -236,7 +236,7 @@ def rolling_vaccinations_sql(place: str = DEFAULT_PLACE) -> str:
     """DuckDB statement of the running dose totals for ``place``."""
     p = place.replace("'", "''")
     return f"""
-WITH v AS (SELECT *, {_DOSES_SQL} AS doses FROM vaccination_reports),
+WITH v AS (SELECT *, {DOSES_SQL} AS doses FROM vaccination_reports),
 pairs AS (
   SELECT c.continent, c.location, c.date, c.population, v.doses, v.total_vaccinations
   FROM case_reports c JOIN v ON c.location = v.location AND c.date = v.date
@@ -266,7 +266,7 @@ def vaccination_view_duckdb_sql(place: str = DEFAULT_PLACE) -> str:
     """DuckDB statement of the rows of the published view for ``place``."""
     p = place.replace("'", "''")
     return f"""
-WITH v AS (SELECT *, {_DOSES_SQL} AS doses FROM vaccination_reports),
+WITH v AS (SELECT *, {DOSES_SQL} AS doses FROM vaccination_reports),
 pairs AS (
   SELECT c.continent, c.location, c.date, c.population, v.doses, v.total_vaccinations
   FROM case_reports c JOIN v ON c.location = v.location AND c.date = v.date
@@ -281,22 +281,29 @@ FROM pairs
 """
 
 
-def vaccination_staged_sql(place: str = DEFAULT_PLACE) -> str:
-    """DuckDB statement of the staged rows read back with their percentage."""
+def staged_rows_sql(place: str = DEFAULT_PLACE) -> str:
+    """DuckDB statement of the running-dose rows as typed for the staging table."""
     return f"""
 SELECT continent, location, CAST(date AS TIMESTAMP) AS date,
        CAST(population AS DECIMAL(18,0)) AS population,
        CAST(new_vaccinations AS DECIMAL(18,0)) AS new_vaccinations,
-       CAST(total_vaccination_rolling AS DECIMAL(18,0)) AS total_vaccination_rundown,
-       CAST(total_vaccination_rolling AS DOUBLE) / nullif(CAST(population AS DOUBLE), 0) * 100
-         AS total_vaccination_percentage
+       CAST(total_vaccination_rolling AS DECIMAL(18,0)) AS total_vaccination_rundown
 FROM ({rolling_vaccinations_sql(place)}) AS r
 """
 
 
+def vaccination_staged_sql(place: str = DEFAULT_PLACE) -> str:
+    """DuckDB statement of the staged rows read back with their percentage."""
+    return f"""
+SELECT *, CAST(total_vaccination_rundown AS DOUBLE)
+          / nullif(CAST(population AS DOUBLE), 0) * 100 AS total_vaccination_percentage
+FROM ({staged_rows_sql(place)}) AS s
+"""
+
+
 # DuckDB statement of the case and dose panel.
 CASE_VACCINATION_PANEL_SQL = f"""
-WITH v AS (SELECT *, {_DOSES_SQL} AS doses FROM vaccination_reports)
+WITH v AS (SELECT *, {DOSES_SQL} AS doses FROM vaccination_reports)
 SELECT c.continent, c.location, c.date, c.population, c.new_cases, c.total_cases,
        c.total_deaths, v.doses AS new_vaccinations, v.total_vaccinations
 FROM case_reports c LEFT JOIN v ON c.location = v.location AND c.date = v.date
@@ -304,7 +311,7 @@ FROM case_reports c LEFT JOIN v ON c.location = v.location AND c.date = v.date
 
 # DuckDB statement of the dose report summary per location.
 VACCINATION_LOCATION_SUMMARY_SQL = f"""
-WITH v AS (SELECT *, {_DOSES_SQL} AS doses FROM vaccination_reports)
+WITH v AS (SELECT *, {DOSES_SQL} AS doses FROM vaccination_reports)
 SELECT location, CAST(count(*) AS BIGINT) AS report_rows,
        CAST(count(DISTINCT date) AS BIGINT) AS report_days,
        min(date) AS first_date, max(date) AS last_date,
@@ -331,7 +338,7 @@ SELECT form, CAST(count(*) AS BIGINT) AS "rows" FROM (
 
 # DuckDB statement of the dose report de-duplication.
 VACCINATION_DEDUP_SQL = f"""
-WITH v AS (SELECT *, {_DOSES_SQL} AS doses FROM vaccination_reports)
+WITH v AS (SELECT *, {DOSES_SQL} AS doses FROM vaccination_reports)
 SELECT location, date, new_vaccinations, doses, total_vaccinations FROM (
   SELECT *, row_number() OVER (PARTITION BY location, date
       ORDER BY doses DESC NULLS LAST, total_vaccinations DESC NULLS LAST,
