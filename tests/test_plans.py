@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from panel_analytics.plans import queries
+from panel_analytics.plans import building_blocks, queries
 
 JVM_ONLY = [
     name for name in dir(queries)
@@ -23,9 +23,16 @@ def _plan(df) -> str:
     return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
 
 
-@pytest.mark.parametrize("name", JVM_ONLY)
-def test_no_python_udf_or_cartesian_product(spark, data_root, name):
-    plan = _plan(getattr(queries, name)(spark, f"{data_root}/sf0.001"))
+BLOCKS = [n for n in building_blocks.BUILDING_BLOCK_SQL if not n.startswith("sink_")]
+
+
+@pytest.mark.parametrize(
+    "module,name",
+    [(queries, n) for n in JVM_ONLY] + [(building_blocks, n) for n in BLOCKS],
+    ids=JVM_ONLY + BLOCKS,
+)
+def test_no_python_udf_or_cartesian_product(spark, data_root, module, name):
+    plan = _plan(getattr(module, name)(spark, f"{data_root}/sf0.001"))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                 "BroadcastNestedLoopJoin"):
         assert bad not in plan, (name, bad)
