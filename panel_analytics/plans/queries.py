@@ -416,3 +416,8 @@ def epi_reporting_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_rolling_active_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate distinct customers active in each month and the two months before it."""
     return retail.rolling_active_customers_approx(_who_when(spark, base_dir))
+
+
+def retail_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days on which a stock code's lowest daily clean price changed, with old and new price."""
+    return retail.price_history(_facts(spark, base_dir))

@@ -302,6 +302,28 @@ def monthly_active_customers_approx(clean: DataFrame, rsd: float = 0.01) -> Data
     )
 
 
+def price_history(clean: DataFrame) -> DataFrame:
+    """Days on which a stock code's price changed, with the previous and new price.
+
+    A code's price on a day is the lowest unit price among its dated clean
+    lines that day (one row per code and day, combined map-side); a change is a
+    day whose price differs from the code's previous priced day. Each code's
+    window holds at most one row per calendar day.
+    """
+    daily = clean.where(F.col("invoice_date").isNotNull()).groupBy(
+        "stock_code", F.col("invoice_date").cast("date").alias("date")
+    ).agg(F.min("unit_price").alias("new_price"))
+    w = Window.partitionBy("stock_code").orderBy("date")
+    with_prev = daily.select(
+        "stock_code",
+        "date",
+        F.lag("date").over(w).alias("previous_date"),
+        F.lag("new_price").over(w).alias("old_price"),
+        "new_price",
+    )
+    return with_prev.where(F.col("old_price") != F.col("new_price"))
+
+
 def rolling_active_customers_approx(
     clean: DataFrame, months: int = 3, lg_config_k: int = 14
 ) -> DataFrame:
@@ -489,3 +511,18 @@ COUNTRY_SUMMARY_SQL = _CLEAN_CTE + """
 )
 SELECT *, revenue / nullif(sum(revenue) OVER (), 0) * 100 AS share_of_revenue FROM c
 """
+
+# DuckDB statement of the price history.
+PRICE_HISTORY_SQL = _CLEAN_CTE + """
+, daily AS (
+  SELECT stock_code, CAST(invoice_date AS DATE) AS date, min(unit_price) AS new_price
+  FROM clean WHERE invoice_date IS NOT NULL GROUP BY 1, 2
+), p AS (
+  SELECT stock_code, date,
+         lag(date) OVER (PARTITION BY stock_code ORDER BY date) AS previous_date,
+         lag(new_price) OVER (PARTITION BY stock_code ORDER BY date) AS old_price,
+         new_price
+  FROM daily
+)
+SELECT * FROM p WHERE old_price <> new_price
+"""
