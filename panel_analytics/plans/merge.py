@@ -10,8 +10,8 @@ snapshot so reads stay proportional to the table plus recent segments.
 
 A small ledger records which batch produced which segment. A ledger entry is
 written only after its segment is complete, so it is the commit point: after a
-stop, batches already in the ledger are skipped and an unfinished segment is
-simply written again.
+stop, batches already in the ledger are skipped, and a segment left by the
+stopped run is ignored (never deleted); the batch goes to a new segment.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 from panel_analytics.operators import keep_first
 from panel_analytics.plans.retail import DUPLICATE_KEY, KEEP_ORDER, LINE_COLUMNS, clean_lines
 from panel_analytics.schemas import INVOICE_LINES
-from panel_analytics.sources.versioned import compact, read_all, write_batch
+from panel_analytics.sources.sinks import is_complete
+from panel_analytics.sources.versioned import latest_snapshot, write_batch
 
 _FIELDS = {f.name: f for f in INVOICE_LINES.fields}
 SEGMENT_SCHEMA = T.StructType([_FIELDS[c] for c in LINE_COLUMNS])
@@ -41,57 +42,93 @@ class CleanLinesTable:
         self.segments = f"{self.folder}/segments"
         self.compact_every = compact_every
 
-    def _ledger_path(self, batch_id: str) -> str:
-        return f"{self.folder}/ledger/batch={batch_id}"
+    def _ledger_path(self, segment: int) -> str:
+        # One entry per segment; segment numbers are never reused.
+        return f"{self.folder}/ledger/entry-{segment}"
 
     def ledger(self) -> DataFrame:
         """Merged batches: (batch_id, segment), one row per batch."""
         try:
-            return self.spark.read.parquet(f"{self.folder}/ledger/*").select(
-                "batch_id", "segment"
-            )
+            entries = self.spark.read.parquet(f"{self.folder}/ledger/*")
+            return entries.select("batch_id", "segment")
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return self.spark.createDataFrame([], "batch_id string, segment long")
             raise
 
     def _committed(self) -> dict[str, int]:
-        # The ledger has one small row per merged batch.
-        return {r.batch_id: r.segment for r in self.ledger().collect()}
+        # The ledger has one small row per merged batch; a batch recorded twice by
+        # concurrent runs keeps its first segment.
+        out: dict[str, int] = {}
+        for r in self.ledger().collect():
+            out[r.batch_id] = min(out.get(r.batch_id, r.segment), r.segment)
+        return out
+
+    def _segment_path(self, segment: int) -> str:
+        return f"{self.segments}/batch_id={segment}"
+
+    def _used_segments(self) -> list[int]:
+        """Segment numbers with a folder on storage, committed or left by a stopped run."""
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.segments)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return []
+        names = [st.getPath().getName() for st in fs.listStatus(path)]
+        return [int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id=")]
+
+    def _rows(self, upto: int) -> DataFrame:
+        """Rows of the committed segments up to ``upto``, from the newest snapshot onwards."""
+        committed = sorted(n for n in self._committed().values() if n <= upto)
+        snap = latest_snapshot(self.spark, self.segments, before=upto + 1)
+        parts = []
+        if snap is not None and snap in committed:
+            parts.append(self.spark.read.schema(SEGMENT_SCHEMA).parquet(
+                f"{self.segments}.snapshots/upto={snap}"))
+            committed = [n for n in committed if n > snap]
+        if committed:
+            parts.append(self.spark.read.schema(SEGMENT_SCHEMA).parquet(
+                *[self._segment_path(n) for n in committed]))
+        rows = self.spark.createDataFrame([], SEGMENT_SCHEMA)
+        for part in parts:
+            rows = rows.unionByName(part)
+        return rows
 
     def current(self) -> DataFrame:
         """The table as of the last committed merge: the eight line columns plus dup_value."""
-        committed = self._committed()
-        last = max(committed.values(), default=0)
-        rows = read_all(self.spark, self.segments, SEGMENT_SCHEMA, before=last + 1)
+        last = max(self._committed().values(), default=0)
         return keep_first(
-            rows.select(*LINE_COLUMNS), DUPLICATE_KEY, KEEP_ORDER, rank_col="dup_value"
+            self._rows(last).select(*LINE_COLUMNS), DUPLICATE_KEY, KEEP_ORDER, rank_col="dup_value"
         )
 
     def merge(self, batch_id: str, raw_lines: DataFrame) -> bool:
-        """Merges one batch of raw lines; returns False when it was merged before."""
+        """Merges one batch of raw lines; returns False when it was merged before.
+
+        The batch goes to a segment number never used before, so a segment left
+        by a stopped run is neither reused nor deleted; readers only see
+        segments recorded in the ledger.
+        """
         committed = self._committed()
         if batch_id in committed:
             return False
-        segment = max(committed.values(), default=0) + 1
+        segment = max([*committed.values(), *self._used_segments()], default=0) + 1
         write_batch(clean_lines(raw_lines).select(*LINE_COLUMNS), self.segments, segment)
-        self.spark.createDataFrame(
-            [(batch_id, segment)], "batch_id string, segment long"
-        ).write.mode("overwrite").parquet(self._ledger_path(batch_id))
-        if self.compact_every and segment % self.compact_every == 0:
+        entry = self.spark.createDataFrame([(batch_id, segment)], "batch_id string, segment long")
+        entry.write.mode("errorifexists").parquet(self._ledger_path(segment))
+        if self.compact_every and (len(committed) + 1) % self.compact_every == 0:
             self.compact(segment)
         return True
 
     def compact(self, upto: int | None = None) -> int | None:
-        """Folds committed segments up to ``upto`` (default: the last committed) into a snapshot."""
+        """Folds the committed segments up to ``upto`` (default: the last) into a snapshot."""
         if upto is None:
             upto = max(self._committed().values(), default=0)
         if not upto:
             return None
-        return compact(
-            self.spark, self.segments, SEGMENT_SCHEMA, DUPLICATE_KEY, upto=upto,
-            reduce=_keep_first,
-        )
+        target = f"{self.segments}.snapshots/upto={upto}"
+        if not is_complete(self.spark, target):
+            _keep_first(self._rows(upto)).write.mode("errorifexists").parquet(target)
+        return upto
 
     def merge_all(self, batches: list[tuple[str, DataFrame]]) -> DataFrame:
         for batch_id, lines in batches:

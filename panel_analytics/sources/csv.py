@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panel_analytics.schemas import INVOICE_LINES
+from panel_analytics.sources.sinks import new_run_path
 
 CORRUPT = "_corrupt_record"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -73,17 +74,17 @@ def ingest_csv(
 ) -> tuple[DataFrame, DataFrame]:
     """Loads CSV exports into a typed Parquet table and sets unparsable rows aside.
 
-    The CSV files are read once and written once, partitioned by outcome, so
-    the typed table (``<folder>/outcome=parsed``) and the quarantine of raw
-    lines (``<folder>/outcome=quarantined``) are separate folders. A rerun
-    replaces both. Returns (table, quarantine) as read back from storage.
+    The CSV files are read once and written once, partitioned by outcome, into
+    a new run folder under ``folder``, so the typed table (``outcome=parsed``)
+    and the quarantine of raw lines (``outcome=quarantined``) are separate
+    folders. A rerun writes a new run. Returns (table, quarantine) as read back.
     """
     parsed = parse_csv(spark, path, schema)
     outcome = F.when(F.col(CORRUPT).isNull(), F.lit("parsed")).otherwise(F.lit("quarantined"))
-    root = folder.rstrip("/")
+    root = new_run_path(folder)
     (
         parsed.select(*schema.names, F.col(CORRUPT).alias("raw_line"), outcome.alias("outcome"))
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("outcome")
         .parquet(root)
     )

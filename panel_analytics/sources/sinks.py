@@ -4,32 +4,90 @@ A snapshot is written to storage and read back, so it stays fixed when its
 source changes and cuts the lineage of everything built on it; ``cache()`` is
 not a snapshot because evicted blocks are recomputed from the source. A view
 is the opposite: it is re-planned from its SQL text on every read.
+
+Written tables never delete earlier output. Every write goes to a new
+``run=<time>-<id>`` folder under the table's path, and readers take the newest
+run that finished (it has a ``_SUCCESS`` marker), so a rerun replaces what
+readers see without removing files an earlier run made.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+RUN = "run"
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    fs, p = _hadoop_path(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return bool(fs.exists(p))
+
+
+def new_run_path(path: str) -> str:
+    """A new run folder under ``path``; names sort by creation time."""
+    return f"{path.rstrip('/')}/{RUN}={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_run(spark: SparkSession, path: str) -> str | None:
+    """The newest finished run folder under ``path``, or None."""
+    fs, p = _hadoop_path(spark, path)
+    if not fs.exists(p):
+        return None
+    runs = sorted(
+        st.getPath().toString()
+        for st in fs.listStatus(p)
+        if st.getPath().getName().startswith(f"{RUN}=")
+        and is_complete(spark, st.getPath().toString())
+    )
+    return runs[-1] if runs else None
+
+
+def read_current(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The newest finished run of the table at ``path``."""
+    run = latest_run(spark, path)
+    if run is None:
+        raise FileNotFoundError(f"no finished run under {path}")
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(run)
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Writes ``df`` as Parquet at ``path``, replacing what an earlier run left, and reads it back."""
-    writer = df.write.mode("overwrite")
+    """Writes ``df`` as a new run of the table at ``path`` and reads that run back.
+
+    Readers of ``path`` (:func:`read_current`) see this run from now on; earlier
+    runs stay on storage untouched.
+    """
+    run = new_run_path(path)
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    writer.parquet(run)
+    reader = df.sparkSession.read
+    if not partition_by:
+        reader = reader.schema(df.schema)
+    return reader.parquet(run)
 
 
 def materialize(df: DataFrame, name: str, path: str) -> DataFrame:
     """Snapshots a query into a session table: written to ``path``, read back, registered as ``name``.
 
     The schema comes from the query, as with ``SELECT … INTO``. Running it again
-    with the same ``path`` replaces the snapshot.
+    with the same ``path`` writes a new run, which replaces the snapshot.
     """
     snap = write_table(df, path)
     snap.createOrReplaceTempView(name)

@@ -10,6 +10,7 @@ from panel_analytics.functions import contains_text
 from panel_analytics.plans.epidemic import DEFAULT_PLACE, countries
 from panel_analytics.plans.vaccination import with_doses, with_running_doses
 from panel_analytics.schemas import CASE_REPORTS, VACCINATION_REPORTS
+from panel_analytics.sources.sinks import read_current, write_table
 from panel_analytics.sources.versioned import read_all, read_latest, write_batch
 from panel_analytics.streaming import run_to_end
 
@@ -80,7 +81,7 @@ def stream_rolling_vaccinations(
     def publish(df: DataFrame, batch_id: int) -> None:
         write_batch(df, pairs_folder, batch_id)
         kept = read_all(df.sparkSession, pairs_folder, PAIR_SCHEMA).drop("batch_id")
-        running_doses(kept).write.mode("overwrite").parquet(out_folder)
+        write_table(running_doses(kept), out_folder)
 
     query = _trigger(
         pairs.writeStream.outputMode("append")
@@ -91,7 +92,7 @@ def stream_rolling_vaccinations(
     if not once:
         return query
     run_to_end(query)
-    return spark.read.parquet(out_folder)
+    return read_current(spark, out_folder)
 
 
 def read_global_daily(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,7 +113,7 @@ def test_merge_restart_after_unfinished_version(spark):
     table = CleanLinesTable(spark, folder)
     table.merge("b0", retail_df(spark, RETAIL_ROWS[:6]))
     # A stopped run wrote segment 2 but never recorded it; readers ignore it and
-    # the next run writes it again.
+    # the next merge uses a new segment.
     retail.clean_lines(retail_df(spark, RETAIL_ROWS[:3])).drop("dup_value").write.parquet(
         f"{folder}/segments/batch_id=2")
     again = CleanLinesTable(spark, folder)
