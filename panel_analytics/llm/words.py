@@ -20,6 +20,8 @@ WHITESPACE = b" \t\n\x0b\x0c\r"
 
 _is_word_byte = np.ones(256, bool)
 _is_word_byte[list(WHITESPACE)] = False
+#: For words without punctuation: ASCII letters and digits, and all other characters beyond ASCII.
+_is_letter_byte = np.array([b > 127 or chr(b).isalnum() for b in range(256)])
 _lower = np.arange(256, dtype=np.uint8)
 _lower[65:91] += 32
 
@@ -83,9 +85,12 @@ class Words:
         return range_hashes(self.hashes, starts, starts + n), starts
 
 
-def split(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
-    """Splits the texts ``data[offsets[i]:offsets[i + 1]]`` into words."""
-    inside = _is_word_byte[data]
+def split(data: np.ndarray, offsets: np.ndarray, lower: bool = False, letters: bool = False) -> Words:
+    """Splits the texts ``data[offsets[i]:offsets[i + 1]]`` into words.
+
+    With ``letters``, punctuation separates words too.
+    """
+    inside = (_is_letter_byte if letters else _is_word_byte)[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before = np.zeros(len(data), bool)
@@ -114,10 +119,12 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
         row = end
 
 
-def word_slices(column: pa.Array, lower: bool = False) -> Iterator[tuple[int, int, Words]]:
+def word_slices(
+    column: pa.Array, lower: bool = False, letters: bool = False
+) -> Iterator[tuple[int, int, Words]]:
     """The words of each slice of a text column, with its first and end row."""
     for row, end, data, offsets in text_slices(column):
-        yield row, end, split(data, offsets, lower)
+        yield row, end, split(data, offsets, lower, letters)
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
