@@ -65,3 +65,12 @@ def whole_groups(
             size = sum(b.nbytes for b in held)
     if held:
         yield pa.Table.from_batches(held)
+
+
+def without(documents: DataFrame, gone: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that ``gone`` (``doc_id``, ``text_key``) doesn't name."""
+    gone = small_side(stored(gone.select("doc_id", "text_key").distinct(), "dropped-documents"))
+    same = documents["doc_id"].eqNullSafe(gone["doc_id"]) & (
+        F.xxhash64(documents["text"]) == gone["text_key"]
+    )
+    return documents.join(gone, same, "left_anti")
