@@ -250,30 +250,43 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Mode
     return model
 
 
+def _verdicts(model: Model | None, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The score of each text, and whether the threshold of its language rejects it."""
+    found, cuts = np.zeros(batch.num_rows), np.ones(batch.num_rows)
+    if model is not None:
+        for row, end, words in word_slices(batch.column("text"), lower=True, letters=True):
+            found[row:end] = model.scores(word_buckets(words), words.first)
+        cuts = np.array([model.thresholds.get(x, model.thresholds[None]) for x in batch.column("lang").to_pylist()])
+    return found, found >= cuts
+
+
 def score(documents: DataFrame, model: Model | None) -> DataFrame:
     """``doc_id``, ``score`` and ``rejected``, by the threshold of the document's language."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
-            for row, end, words in word_slices(batch.column("text"), lower=True, letters=True):
-                found = np.zeros(end - row)
-                cuts = np.ones(end - row)
-                if model is not None:
-                    found = model.scores(word_buckets(words), words.first)
-                    langs = batch.column("lang").slice(row, end - row).to_pylist()
-                    cuts = np.array([model.thresholds.get(x, model.thresholds[None]) for x in langs])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(row, end - row), pa.array(found), pa.array(found >= cuts)],
-                    ["doc_id", "score", "rejected"],
-                )
+            found, rejected = _verdicts(shared.value, batch)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(found), pa.array(rejected)], ["doc_id", "score", "rejected"]
+            )
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang").mapInArrow(
         run, "doc_id long, score double, rejected boolean"
     )
 
 
+def keep_clean(documents: DataFrame, model: Model | None) -> DataFrame:
+    """The rows of ``documents`` that the model doesn't reject, unchanged and in one pass."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(~_verdicts(shared.value, batch)[1]))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """The toxicity of every document, learned from three quarters of the labelled ones."""
     documents = read_corpus(spark, base_dir, "documents")
