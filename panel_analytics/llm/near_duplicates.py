@@ -13,7 +13,7 @@ theirs are also indexed with each shingle left out in turn, which finds segments
 that differ by one; sets of ``TINY`` or fewer are indexed shingle by shingle.
 
 Costs decide which segments a set relies on: it has more than it needs, so it
-skips those shared by over ``CROWD`` sets (common phrases) as far as it can spare
+skips those shared by many sets (common phrases) as far as it can spare
 them. Candidates are verified exactly. As only groups are asked for, each
 index entry first compares its sets with one of them, then only sets that are
 still in different groups, so thousands of near copies take thousands of
@@ -33,18 +33,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from panel_analytics.llm.components import components
-from panel_analytics.llm.tables import keyed_texts, read_corpus, small_side, stored, whole_groups
+from panel_analytics.llm.grouping import BUCKET_ENTRIES, PACKED, group_similar, packed_entries, shared_entries
+from panel_analytics.llm.tables import keyed_texts, read_corpus, small_side, stored
 from panel_analytics.llm.words import Words, mix, range_hashes, word_slices
 
 WORDS = 5
 SIMILAR = 75
 TINY = 24
 WIDE = 128
-CROWD = 64
 SPARE = 1.6
-BUCKET_ENTRIES = 2_000_000
-STAR_ROUNDS = 4
 
 
 def shingle_sets(words: Words) -> list[np.ndarray]:
@@ -129,9 +126,6 @@ def _entries(sets: list[np.ndarray], band_step: int) -> tuple[np.ndarray, ...]:
     return keys, owners, band[owners], spare[owners]
 
 
-COLUMNS = {"keys": np.uint32, "nodes": np.uint64, "bands": np.uint8, "spares": np.uint16}
-
-
 def _index(buckets: int):
     """Writes index entries, packed by bucket; equal sets of a slice once."""
 
@@ -145,59 +139,11 @@ def _index(buckets: int):
                     continue
                 parts = [_entries([sets[i] for i in chosen], step) for step in (0, 1)]
                 keys, owners, bands, spares = (np.concatenate(p) for p in zip(*parts))
-                bucket = ((keys >> np.uint64(32)) % np.uint64(buckets)).astype(np.int32)
-                order = np.lexsort((owners, bucket))
-                used, first = np.unique(bucket[order], return_index=True)
-                values = dict(keys=keys[order], nodes=nodes[owners[order]], bands=bands[order], spares=spares[order])
-                ends = np.append(first[1:], len(order))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(used)]
-                    + [
-                        pa.array([values[c].astype(t)[a:b].tobytes() for a, b in zip(first, ends)], pa.binary())
-                        for c, t in COLUMNS.items()
-                    ],
-                    ["bucket", *COLUMNS],
-                )
+                yield packed_entries(keys, nodes[owners], bands, spares, buckets)
 
     return run
 
 
-def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Index entries that several sets have, each distinct list of sets once in a bucket."""
-    for table in whole_groups(batches, "bucket", 1 << 20):
-        values = {c: np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in COLUMNS.items()}
-        sizes = [len(b) // 4 for b in table.column("keys").to_pylist()]
-        keys = np.repeat(table.column("bucket").to_numpy().astype(np.uint64), sizes) << np.uint64(32)
-        keys |= values["keys"]
-        order = np.lexsort((values["nodes"], keys))
-        keys, nodes = keys[order], values["nodes"][order]
-        fresh = np.ones(len(keys), bool)
-        fresh[1:] = (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1])
-        order, keys, nodes = order[fresh], keys[fresh], nodes[fresh]
-        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        ends = np.append(starts[1:], len(keys))
-        several = ends - starts > 1
-        starts, ends = starts[several], ends[several]
-        if not len(starts):
-            continue
-        bands, spares = values["bands"][order], values["spares"][order]
-        meeting = range_hashes(nodes, starts, ends) + bands[starts]
-        meeting, chosen, times = np.unique(meeting, return_index=True, return_counts=True)
-        sizes = (ends - starts)[chosen]
-        at = np.repeat(starts[chosen] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(np.repeat(meeting, sizes).view(np.int64)),
-                pa.array(nodes[at].view(np.int64)),
-                pa.array(np.repeat(sizes, sizes)),
-                pa.array(np.repeat(times, sizes)),
-                pa.array(bands[at].astype(np.int32)),
-                pa.array(spares[at].astype(np.int32)),
-            ],
-            ["meeting", "node", "crowd", "times", "band", "spare"],
-        )
-
-
 def _sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, end, words in word_slices(batch.column("text"), lower=True):
@@ -219,60 +165,6 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(two, "b").join(one, "a").where(both * 100 >= (sizes - both) * SIMILAR).select("a", "b")
 
 
-def _candidates(meetings: DataFrame) -> DataFrame:
-    """``meeting`` and ``node`` of the index entries that sets rely on."""
-    crowded = meetings.where(F.col("crowd") > CROWD)
-    bound = (
-        crowded.groupBy("node", "band")
-        .agg(F.sum("times").alias("entries"), F.min("spare").alias("spare"))
-        .where("entries > spare")
-    )
-    return (
-        meetings.where(F.col("crowd") <= CROWD).select("meeting", "node")
-        .unionByName(crowded.join(bound, ["node", "band"]).select("meeting", "node"))
-        .distinct()
-    )
-
-
-def _link_all(members: DataFrame, sets: DataFrame) -> DataFrame | None:
-    """Components of the sets that meet, as ``node`` and ``component``; None without links.
-
-    A few rounds compare each set with one other of its meeting, picked from the
-    group most of them may belong to. Then all sets of a meeting that are still in
-    different groups are compared.
-    """
-    links = groups = None
-    for turn in range(STAR_ROUNDS + 1):
-        current = members.withColumn("component", F.col("node"))
-        if groups is not None:
-            current = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        current = stored(current, "meeting-groups")
-        spread = current.groupBy("meeting").agg(
-            F.min("component").alias("low"),
-            F.max("component").alias("high"),
-            F.min_by("node", F.xxhash64("component", F.lit(turn)) if turn % 2 else F.col("component")).alias("lead"),
-            F.min_by("component", F.xxhash64("component", F.lit(turn)) if turn % 2 else F.col("component")).alias("lead_component"),
-        ).where("low != high")
-        if spread.isEmpty():
-            break
-        if turn < STAR_ROUNDS:
-            pairs = current.join(spread, "meeting").where("component != lead_component").select(
-                F.col("lead").alias("a"), F.col("node").alias("b")
-            )
-        else:
-            open_ones = current.join(spread.select("meeting"), "meeting")
-            other = open_ones.select("meeting", F.col("node").alias("a"), F.col("component").alias("component_a"))
-            pairs = open_ones.join(other, "meeting").where("component_a < component").select("a", F.col("node").alias("b"))
-        found = stored(_linked(pairs.distinct(), sets), "near-duplicate-links")
-        if found.isEmpty():
-            if turn < STAR_ROUNDS:
-                continue
-            break
-        links = found if links is None else links.unionByName(found)
-        groups = components(links)
-    return groups
-
-
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text_key``, ``n_shingles`` and ``component_id`` of every document."""
     texts = keyed_texts(documents)
@@ -281,16 +173,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     )
     total = profiles.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = total // BUCKET_ENTRIES + 1
-    packed = "bucket int, keys binary, nodes binary, bands binary, spares binary"
-    meetings = stored(
-        texts.select("text")
-        .mapInArrow(_index(buckets), packed)
-        .repartition(min(buckets, 10_000), "bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(_meetings, "meeting long, node long, crowd long, times long, band int, spare int"),
-        "shared-index-entries",
-    )
-    members = stored(_candidates(meetings), "meetings")
+    members = shared_entries(texts.select("text").mapInArrow(_index(buckets), PACKED), buckets)
     chosen = (
         profiles.join(members.select("node").distinct(), "node")
         .groupBy("node")
@@ -304,9 +187,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         .dropDuplicates(["node"]),
         "shingle-sets",
     )
-    groups = _link_all(members, sets)
-    if groups is None:
-        groups = members.select("node", F.col("node").alias("component")).limit(0)
+    groups = group_similar(members, lambda pairs: _linked(pairs, sets))
     nodes = profiles.where("node != 0").groupBy("node").agg(F.min("doc_id").alias("least"))
     grouped = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
