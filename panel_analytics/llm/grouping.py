@@ -2,10 +2,10 @@
 
 An operator writes index entries for its things (``node``, a 64-bit name): keys
 that similar ones are sure to share. Entries travel packed by bucket. Where
-several nodes have one key they meet. Keys shared by over ``CROWD`` nodes are
-skipped by nodes that can spare them: ``spare`` says how many of a node's keys in
-a band may go without losing a link. Nodes that meet are then compared, first
-with one other of the meeting, then only as long as they are in different groups.
+several nodes have one key they meet. ``spare`` says how many of a node's keys in
+a band may go without losing a link, so nodes that share no more than that are
+left out. The others are compared, first with one other of the meeting, then
+only as long as they are in different groups.
 """
 
 from __future__ import annotations
@@ -17,15 +17,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from panel_analytics.llm.components import components
-from panel_analytics.llm.tables import stored, whole_groups
+from panel_analytics.llm.tables import each_group, stored
 from panel_analytics.llm.words import range_hashes
 
-CROWD = 64
+#: Rounds that compare each node with one other, before all that are left are compared.
 STAR_ROUNDS = 4
-BUCKET_ENTRIES = 2_000_000
+LONER_ROUNDS = 2
+MOST_PARTITIONS = 10_000
+BUCKET_ENTRIES = 1_000_000
 COLUMNS = {"keys": np.uint32, "nodes": np.uint64, "bands": np.uint8, "spares": np.uint16}
-
-
 PACKED = "bucket int, keys binary, nodes binary, bands binary, spares binary"
 
 
@@ -46,11 +46,9 @@ def packed_entries(
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Index entries that several sets have, each distinct list of sets once in a bucket."""
-    for table in whole_groups(batches, "bucket", 1 << 20):
+    for table in each_group(batches, "bucket"):
         values = {c: np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in COLUMNS.items()}
-        sizes = [len(b) // 4 for b in table.column("keys").to_pylist()]
-        keys = np.repeat(table.column("bucket").to_numpy().astype(np.uint64), sizes) << np.uint64(32)
-        keys |= values["keys"]
+        keys = values["keys"]
         order = np.lexsort((values["nodes"], keys))
         keys, nodes = keys[order], values["nodes"][order]
         fresh = np.ones(len(keys), bool)
@@ -71,38 +69,53 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [
                 pa.array(np.repeat(meeting, sizes).view(np.int64)),
                 pa.array(nodes[at].view(np.int64)),
-                pa.array(np.repeat(sizes, sizes)),
                 pa.array(np.repeat(times, sizes)),
                 pa.array(bands[at].astype(np.int32)),
                 pa.array(spares[at].astype(np.int32)),
             ],
-            ["meeting", "node", "crowd", "times", "band", "spare"],
+            ["meeting", "node", "times", "band", "spare"],
         )
 
 
-def _relied_on(meetings: DataFrame) -> DataFrame:
-    """``meeting`` and ``node`` of the index entries that sets rely on."""
-    crowded = meetings.where(F.col("crowd") > CROWD)
-    bound = (
-        crowded.groupBy("node", "band")
-        .agg(F.sum("times").alias("entries"), F.min("spare").alias("spare"))
-        .where("entries > spare")
-    )
-    return (
-        meetings.where(F.col("crowd") <= CROWD).select("meeting", "node")
-        .unionByName(crowded.join(bound, ["node", "band"]).select("meeting", "node"))
-        .distinct()
-    )
+def _without_loners(meetings: DataFrame) -> DataFrame:
+    """Drops nodes whose shared keys are so few that they have no similar node.
+
+    A node that can spare all the keys it shares would have to share another one
+    with a similar node. Others may then be alone at a meeting, so this is repeated.
+    """
+    for _ in range(LONER_ROUNDS):
+        bound = (
+            meetings.groupBy("node", "band")
+            .agg(F.sum("times").alias("shared"), F.max("spare").alias("most"))
+            .where("shared > most")
+            .select("node", "band")
+        )
+        left = meetings.join(bound, ["node", "band"])
+        several = left.groupBy("meeting").agg(F.min("node").alias("low"), F.max("node").alias("high"))
+        several = several.where("low != high").select("meeting")
+        meetings = stored(left.join(several, "meeting"), "shared-index-entries")
+    return meetings
 
 
 def shared_entries(packed: DataFrame, buckets: int) -> DataFrame:
-    """``meeting`` and ``node`` for the packed index entries that several nodes have."""
+    """The packed index entries that several nodes have.
+
+    Nodes with one list of fellow sharers share a ``meeting``; ``times`` counts its
+    keys, and ``spare`` how many of all its keys in the band the node can do without.
+    """
+    partitions = min(buckets, MOST_PARTITIONS)
     found = (
-        packed.repartition(min(buckets, 10_000), "bucket")
+        packed.repartitionById(partitions, (F.col("bucket") % partitions).cast("int"))
         .sortWithinPartitions("bucket")
-        .mapInArrow(_meetings, "meeting long, node long, crowd long, times long, band int, spare int")
+        .mapInArrow(_meetings, "meeting long, node long, times long, band int, spare int")
+    )
+    found = stored(found, "shared-index-entries")
+    if not found.where("spare > 0").isEmpty():
+        found = _without_loners(found)
+    return stored(
+        found.groupBy("meeting", "node").agg(F.sum("times").alias("times"), F.max("spare").alias("spare"), F.max("band").alias("band")),
+        "meetings",
     )
-    return stored(_relied_on(stored(found, "shared-index-entries")), "meetings")
 
 
 def group_similar(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -136,8 +149,21 @@ def group_similar(members: DataFrame, similar: Callable[[DataFrame], DataFrame])
         if turn < STAR_ROUNDS:
             pairs = left.where("component != lead.component").select(F.col("lead.node").alias("a"), F.col("node").alias("b"))
         else:
-            other = left.select("meeting", F.col("node").alias("a"), F.col("component").alias("component_a"))
-            pairs = left.join(other, "meeting").where("component_a < component").select("a", F.col("node").alias("b"))
+            other = left.select(
+                "meeting",
+                F.col("node").alias("a"),
+                F.col("component").alias("component_a"),
+                F.col("spare").alias("spare_a"),
+            )
+            # Similar nodes share more keys than either can spare.
+            pairs = (
+                left.join(other, "meeting")
+                .where("component_a < component")
+                .groupBy("a", F.col("node").alias("b"), "band")
+                .agg(F.sum("times").alias("shared"), F.max(F.greatest("spare", "spare_a")).alias("most"))
+                .where("shared > most")
+                .select("a", "b")
+            )
         found = stored(similar(pairs.distinct()), "similar-pairs")
         if found.isEmpty():
             turn = STAR_ROUNDS if turn < STAR_ROUNDS else STAR_ROUNDS + 1

@@ -13,11 +13,12 @@ theirs are also indexed with each shingle left out in turn, which finds segments
 that differ by one; sets of ``TINY`` or fewer are indexed shingle by shingle.
 
 Costs decide which segments a set relies on: it has more than it needs, so it
-skips those shared by many sets (common phrases) as far as it can spare
-them. Candidates are verified exactly. As only groups are asked for, each
-index entry first compares its sets with one of them, then only sets that are
-still in different groups, so thousands of near copies take thousands of
-comparisons. Equal sets are one set throughout.
+skips the most expensive ones, those that other sets share. A set that shares no
+more than it can skip has no similar one and drops out, which removes nearly all
+that only have common phrases. Candidates are verified exactly. As only groups
+are asked for, a set is first compared with one other where several meet, then
+only with sets still in different groups, so thousands of near copies mostly
+take thousands of comparisons. Equal sets are one set throughout.
 
 Null and empty texts have no shingles and are linked with nothing; their
 component is their own doc_id. Rows that share a doc_id may lie in different

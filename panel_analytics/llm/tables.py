@@ -67,6 +67,22 @@ def whole_groups(
         yield pa.Table.from_batches(held)
 
 
+def each_group(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """One table for each value of ``key``, by which the batches are sorted."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(key).to_numpy()
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)]
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            if held and end > start and held[0].column(key)[0].as_py() != keys[start]:
+                yield pa.Table.from_batches(held)
+                held = []
+            if end > start:
+                held.append(batch.slice(start, end - start))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def without(documents: DataFrame, gone: DataFrame) -> DataFrame:
     """The rows of ``documents`` that ``gone`` (``doc_id``, ``text_key``) doesn't name."""
     gone = small_side(stored(gone.select("doc_id", "text_key").distinct(), "dropped-documents"))
