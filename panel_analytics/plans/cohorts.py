@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panel_analytics.functions import month_index, month_start, ratio
-from panel_analytics.operators import join_per_key, pivot_count, pivot_sum
+from panel_analytics.operators import pivot_count, pivot_sum
 from panel_analytics.plans.retail import DUPLICATE_KEY, revenue
 
 PERIODS = list(range(1, 14))
@@ -64,7 +64,7 @@ def cohort_activity(clean: DataFrame) -> DataFrame:
     """
     cohorts = assign_cohorts(clean).select("customer_id", "cohort_year", "cohort_month")
     lines = clean.select("customer_id", "invoice_date", *DUPLICATE_KEY)
-    tagged = join_per_key(lines, cohorts, ["customer_id"])
+    tagged = lines.join(cohorts, "customer_id")
     order_year = F.year("invoice_date").cast("bigint")
     order_month = F.month("invoice_date").cast("bigint")
     year_diff = order_year - F.col("cohort_year")
@@ -267,7 +267,10 @@ def retention_forecast(membership: DataFrame, periods: Sequence[int] = PERIODS)
     running = by_cohort.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = (
         cells.withColumn("factor_in", factor_in)
-        .withColumn("growth", F.product(step).over(running))
+        .withColumn(
+            "growth",  # unknown from the first period that no cohort has reached
+            F.when(F.max(step.isNull()).over(running), None).otherwise(F.product(step).over(running)),
+        )
         .withColumn("base", F.last("observed_customers", ignorenulls=True).over(running))
     )
     return out.select(

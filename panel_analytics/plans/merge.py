@@ -29,6 +29,9 @@ _FIELDS = {f.name: f for f in INVOICE_LINES.fields}
 SEGMENT_SCHEMA = T.StructType([_FIELDS[c] for c in LINE_COLUMNS])
 
 
+LEDGER_SCHEMA = "batch_id string, segment long"
+
+
 def _keep_first(rows: DataFrame) -> DataFrame:
     return keep_first(rows.select(*LINE_COLUMNS), DUPLICATE_KEY, KEEP_ORDER)
 
@@ -49,11 +52,11 @@ class CleanLinesTable:
     def ledger(self) -> DataFrame:
         """Merged batches: (batch_id, segment), one row per batch."""
         try:
-            entries = self.spark.read.parquet(f"{self.folder}/ledger/*")
-            return entries.select("batch_id", "segment")
+            # With a declared schema, an entry that a stopped merge left without rows reads as empty.
+            return self.spark.read.schema(LEDGER_SCHEMA).parquet(f"{self.folder}/ledger/*")
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], "batch_id string, segment long")
+                return self.spark.createDataFrame([], LEDGER_SCHEMA)
             raise
 
     def _committed(self) -> dict[str, int]:
@@ -113,7 +116,7 @@ class CleanLinesTable:
             return False
         segment = max([*committed.values(), *self._used_segments()], default=0) + 1
         write_batch(clean_lines(raw_lines).select(*LINE_COLUMNS), self.segments, segment)
-        entry = self.spark.createDataFrame([(batch_id, segment)], "batch_id string, segment long")
+        entry = self.spark.createDataFrame([(batch_id, segment)], LEDGER_SCHEMA)
         entry.write.mode("errorifexists").parquet(self._ledger_path(segment))
         if self.compact_every and (len(committed) + 1) % self.compact_every == 0:
             self.compact(segment)

@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panel_analytics.plans import cohorts, epidemic, jobs, retail, vaccination
 from panel_analytics.session import stable_path
-from panel_analytics.sources.tables import case_reports, invoice_lines, vaccination_reports
+from panel_analytics.sources.sinks import publish_files
+from panel_analytics.sources.tables import (
+    case_reports,
+    invoice_lines,
+    table_path,
+    vaccination_reports,
+)
 
 
 def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -346,8 +352,8 @@ def epi_vaccination_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Registers both inputs as views, publishes the live running-dose view and returns its
     rows.
     """
-    case_reports(spark, base_dir).createOrReplaceTempView("case_reports")
-    vaccination_reports(spark, base_dir).createOrReplaceTempView("vaccination_reports")
+    for name in ("case_reports", "vaccination_reports"):
+        publish_files(spark, name, table_path(base_dir, name))
     return vaccination.publish_vaccination_view(spark)
 
 

@@ -7,6 +7,7 @@ from panel_analytics.sources.sinks import (
     create_table,
     drop_table,
     materialize,
+    publish_files,
     publish_view,
     write_table,
 )
@@ -28,6 +29,7 @@ __all__ = [
     "ingest_csv",
     "invoice_lines",
     "materialize",
+    "publish_files",
     "publish_view",
     "read_csv",
     "read_table",

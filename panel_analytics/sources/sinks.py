@@ -108,9 +108,11 @@ def create_table(
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
-    """Drops a catalog table or temporary view; does nothing when neither exists."""
-    if not spark.catalog.dropTempView(name):
-        spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    """Drops the temporary view and the catalog table or view of that name, as far as they exist."""
+    spark.catalog.dropTempView(name)
+    if spark.catalog.tableExists(name):
+        kind = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+        spark.sql(f"DROP {kind} IF EXISTS {_quote(name)}")
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -130,14 +132,26 @@ def append(df: DataFrame, name: str) -> None:
     conform(df, target).write.insertInto(name, overwrite=False)
 
 
-def publish_view(spark: SparkSession, name: str, query: str | DataFrame) -> DataFrame:
+def publish_files(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Publishes the Parquet files at ``path`` as a view that lists them again on every read."""
+    return publish_view(spark, name, f"SELECT * FROM parquet.`{path.replace('`', '``')}`")
+
+
+def publish_view(
+    spark: SparkSession, name: str, query: str | DataFrame, persistent: bool = False
+) -> DataFrame:
     """Publishes ``query`` under ``name`` and returns the view.
 
     SQL text becomes a view that is resolved again on every read, so it follows
-    later changes to the tables it names. A DataFrame is registered as is.
+    later changes to the tables it names. A DataFrame is registered as is. A
+    ``persistent`` view stays in the catalog for other sessions; it takes SQL text
+    over catalog tables.
     """
     if isinstance(query, DataFrame):
+        if persistent:
+            raise ValueError("a persistent view needs SQL text")
         query.createOrReplaceTempView(name)
     else:
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quote(name)} AS {query}")
+        kind = "VIEW" if persistent else "TEMPORARY VIEW"
+        spark.sql(f"CREATE OR REPLACE {kind} {_quote(name)} AS {query}")
     return spark.table(name)

@@ -5,9 +5,8 @@ import random
 from pyspark.sql import functions as F
 
 from panel_analytics.operators import (
-    join_per_key, keep_first, keep_largest, pivot_count, pivot_sum, running_sum, trailing_days,
+    keep_first, keep_largest, pivot_count, pivot_sum, running_sum, trailing_days,
 )
-from panel_analytics.operators.joins import SALT, hot_keys
 
 
 def _rows(df):
@@ -65,20 +64,3 @@ def test_running_sum_shares_ties_and_trailing_window_counts_calendar_days(spark)
                  if r.v is not None or r.d.day == 5)
     assert got == [(1, 1, 1, 1), (2, 2, 6, 6), (2, 3, 6, 6), (5, None, 6, 6),
                    (9, 5, 11, 5), (10, 6, 17, 11)]
-
-
-def test_salted_join_equals_plain_join_and_spreads_a_hot_key(spark):
-    rnd = random.Random(1)
-    # Key 0 holds two thirds of the rows; key 2 is warm; the rest are small.
-    rows = [(0 if rnd.random() < 0.66 else (2 if rnd.random() < 0.3 else rnd.randrange(1, 50)), i)
-            for i in range(3000)]
-    big = spark.createDataFrame(rows, "key long, i long")
-    small = spark.createDataFrame([(k, f"v{k}") for k in range(0, 50, 2)], "key long, attr string")
-    for how in ("inner", "left"):
-        salted = join_per_key(big, small, ["key"], salts=8, hot_rows=100, how=how)
-        assert _rows(salted) == _rows(big.join(small, "key", how))
-    assert {r.key for r in hot_keys(big, ["key"], 100).collect()} == {0, 2}
-    assert hot_keys(big, ["key"], 100, max_hot_keys=1).collect()[0].key == 0
-    spread = (big.withColumn(SALT, F.pmod(F.xxhash64("key", "i"), F.lit(8)))
-              .where("key = 0").select(SALT).distinct().count())
-    assert spread == 8

@@ -28,6 +28,10 @@ def _order_key(r):
     return [(v is not None, v) for v in (r[4], r[6], r[5], r[2], r[7])]
 
 
+def _whole_row(r):
+    return [(v is not None, v) for v in r]
+
+
 def py_clean(rows):
     valid = [r for r in rows if r[6] is not None and r[3] > 0 and r[5] > 0]
     groups = {}
@@ -61,8 +65,8 @@ def py_matrix(clean):
 def test_cleaning_and_matrix_match_plain_python(spark, rows):
     df = retail_df(spark, rows)
     clean, valid = py_clean(rows)
-    got = sorted((tuple(r)[:8] for r in retail.clean_lines(df).collect()), key=_order_key)
-    assert got == sorted(clean, key=_order_key)
+    got = sorted((tuple(r)[:8] for r in retail.clean_lines(df).collect()), key=_whole_row)
+    assert got == sorted(clean, key=_whole_row)
     audit = retail.cleaning_audit(df).collect()[0]
     nulls = sum(1 for r in rows if r[6] is None)
     assert (audit.total_rows, audit.null_customer_rows, audit.valid_rows, audit.clean_rows) == (
