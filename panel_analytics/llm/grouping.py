@@ -21,7 +21,7 @@ from panel_analytics.llm.tables import each_group, stored
 from panel_analytics.llm.words import range_hashes
 
 #: Rounds that compare each node with one other, before all that are left are compared.
-STAR_ROUNDS = 4
+STAR_ROUNDS = 2
 LONER_ROUNDS = 2
 MOST_PARTITIONS = 10_000
 BUCKET_ENTRIES = 1_000_000
@@ -100,8 +100,7 @@ def _without_loners(meetings: DataFrame) -> DataFrame:
 def shared_entries(packed: DataFrame, buckets: int) -> DataFrame:
     """The packed index entries that several nodes have.
 
-    Nodes with one list of fellow sharers share a ``meeting``; ``times`` counts its
-    keys, and ``spare`` how many of all its keys in the band the node can do without.
+    Nodes with one list of fellow sharers share a ``meeting``; ``times`` counts its keys.
     """
     partitions = min(buckets, MOST_PARTITIONS)
     found = (
@@ -113,26 +112,42 @@ def shared_entries(packed: DataFrame, buckets: int) -> DataFrame:
     if not found.where("spare > 0").isEmpty():
         found = _without_loners(found)
     return stored(
-        found.groupBy("meeting", "node").agg(F.sum("times").alias("times"), F.max("spare").alias("spare"), F.max("band").alias("band")),
+        found.groupBy("meeting", "node").agg(F.sum("times").alias("times")),
         "meetings",
     )
 
 
-def group_similar(members: DataFrame, similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _all_that_meet(members: DataFrame) -> DataFrame:
+    """All pairs of nodes that meet and are in different groups."""
+    one, two = (
+        members.select("meeting", F.col("node").alias(c), F.col("component").alias(f"component_{c}")) for c in "ab"
+    )
+    return one.join(two, "meeting").where("component_a < component_b").select("a", "b")
+
+
+def group_similar(
+    members: DataFrame,
+    similar: Callable[[DataFrame], DataFrame],
+    candidates: Callable[[DataFrame], DataFrame] = _all_that_meet,
+) -> DataFrame:
     """``node`` and ``component`` of the nodes that ``similar`` links to others they meet.
 
     ``similar`` returns those of the pairs ``a``, ``b`` that are similar. A few
-    rounds compare each node with one other of its meeting. Then all nodes of a
-    meeting that are still in different groups are compared.
+    rounds compare each node with one other of its meeting, at first with the one
+    that has most in common with all, which most others are edited copies of. Then
+    ``candidates`` lists every pair that may still join two groups. It is given
+    those of ``members`` that meet nodes of other groups, with their ``component``.
     """
+    met = members.groupBy("meeting").agg(F.count("*").alias("size"))
+    common = members.join(met, "meeting").groupBy("node").agg(F.sum(F.col("times") * F.col("size")).alias("common"))
+    members = stored(members.join(common, "node").select("meeting", "node", "common"), "ranked-meetings")
     links = groups = None
-    turn = 0
-    while turn <= STAR_ROUNDS:
+    for turn in range(STAR_ROUNDS + 1):
         current = members.withColumn("component", F.col("node"))
         if groups is not None:
             current = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         current = stored(current, "meeting-groups")
-        order = F.xxhash64("component", F.lit(turn)) if turn % 2 else F.col("component")
+        order = F.xxhash64("component", F.lit(turn)) if turn else -F.col("common")
         open_meetings = (
             current.groupBy("meeting")
             .agg(
@@ -143,32 +158,13 @@ def group_similar(members: DataFrame, similar: Callable[[DataFrame], DataFrame])
             .where("low != high")
             .select("meeting", "lead")
         )
-        left = stored(current.join(open_meetings, "meeting"), "open-meetings")
-        if left.isEmpty():
-            break
+        left = current.join(open_meetings, "meeting")
         if turn < STAR_ROUNDS:
             pairs = left.where("component != lead.component").select(F.col("lead.node").alias("a"), F.col("node").alias("b"))
         else:
-            other = left.select(
-                "meeting",
-                F.col("node").alias("a"),
-                F.col("component").alias("component_a"),
-                F.col("spare").alias("spare_a"),
-            )
-            # Similar nodes share more keys than either can spare.
-            pairs = (
-                left.join(other, "meeting")
-                .where("component_a < component")
-                .groupBy("a", F.col("node").alias("b"), "band")
-                .agg(F.sum("times").alias("shared"), F.max(F.greatest("spare", "spare_a")).alias("most"))
-                .where("shared > most")
-                .select("a", "b")
-            )
+            pairs = candidates(stored(left.drop("lead"), "open-meetings"))
         found = stored(similar(pairs.distinct()), "similar-pairs")
-        if found.isEmpty():
-            turn = STAR_ROUNDS if turn < STAR_ROUNDS else STAR_ROUNDS + 1
-            continue
-        links = found if links is None else links.unionByName(found)
-        groups = components(links)
-        turn += 1
+        if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            groups = components(links)
     return members.select("node", F.col("node").alias("component")).limit(0) if groups is None else groups

@@ -17,8 +17,11 @@ skips the most expensive ones, those that other sets share. A set that shares no
 more than it can skip has no similar one and drops out, which removes nearly all
 that only have common phrases. Candidates are verified exactly. As only groups
 are asked for, a set is first compared with one other where several meet, then
-only with sets still in different groups, so thousands of near copies mostly
-take thousands of comparisons. Equal sets are one set throughout.
+only with sets still in different groups. Those pairs are narrowed down further:
+the rarest shingle that two linked sets share comes early in both, when each is
+ordered from rare to common, since the ones before it are all differences. So
+thousands of near copies mostly take thousands of comparisons, also where many
+are just too different to be linked. Equal sets are one set throughout.
 
 Null and empty texts have no shingles and are linked with nothing; their
 component is their own doc_id. Rows that share a doc_id may lie in different
@@ -32,7 +35,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from panel_analytics.llm.grouping import BUCKET_ENTRIES, PACKED, group_similar, packed_entries, shared_entries
 from panel_analytics.llm.tables import keyed_texts, read_corpus, small_side, stored
@@ -166,6 +169,36 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(two, "b").join(one, "a").where(both * 100 >= (sizes - both) * SIMILAR).select("a", "b")
 
 
+def _early_shingles(sets: DataFrame) -> DataFrame:
+    """The shingles by which each set meets all that are linked with it.
+
+    ``after`` counts the shingles of the set that are as common or more so, itself
+    included: the most that the set can share with one whose rarest shared shingle
+    this is. Sets that have none are linked with nothing.
+    """
+    every = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = every.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    common_first = Window.partitionBy("node").orderBy(F.desc("sets"), "shingle")
+    ranked = every.join(shared, "shingle").withColumn("after", F.row_number().over(common_first))
+    return ranked.where(F.col("after") * 100 >= F.col("size") * SIMILAR).select("shingle", "node", "size", "after")
+
+
+def _may_be_linked(members: DataFrame, early: DataFrame) -> DataFrame:
+    """The pairs of different groups that can share enough shingles, by their rarest shared one."""
+    grouped = early.join(members.select("node", "component").distinct(), "node")
+    one, two = (
+        grouped.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "size", "after")))
+        for side in "ab"
+    )
+    most = F.least("after_a", "after_b") * (100 + SIMILAR)
+    enough = most >= (F.col("size_a") + F.col("size_b")) * SIMILAR
+    return (
+        one.join(two, "shingle")
+        .where((F.col("component_a") < F.col("component_b")) & enough)
+        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+    )
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text_key``, ``n_shingles`` and ``component_id`` of every document."""
     texts = keyed_texts(documents)
@@ -188,7 +221,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         .dropDuplicates(["node"]),
         "shingle-sets",
     )
-    groups = group_similar(members, lambda pairs: _linked(pairs, sets))
+    early = stored(_early_shingles(sets), "early-shingles")
+    members = members.join(early.select("node").distinct(), "node", "left_semi")
+    groups = group_similar(members, lambda pairs: _linked(pairs, sets), lambda left: _may_be_linked(left, early))
     nodes = profiles.where("node != 0").groupBy("node").agg(F.min("doc_id").alias("least"))
     grouped = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
