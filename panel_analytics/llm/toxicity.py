@@ -9,9 +9,12 @@ broadcast to score all texts. Embeddings start from how much more often a word
 occurs in toxic than in clean documents of the sample, which short training
 would take long to find out.
 
-A quarter of the sample isn't trained on but sets the thresholds. Scores are
-shifted so that ``CUT`` parts its labels best; languages with ``CALIBRATION``
-documents of each label get a threshold of their own.
+The thresholds come from all labelled documents that weren't trained on, among
+them a fixed quarter that never is. They are scored and counted by language,
+label and score, and each label weighs as much as it does among all labelled
+documents, however few of it the sample took. Scores are shifted so that ``CUT``
+parts the labels best; languages with ``CALIBRATION`` documents of each label
+get a threshold of their own.
 
 A text without words gets the score that no responses at all give. Without
 both labels to learn from, all scores are 0.
@@ -23,6 +26,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -44,6 +48,10 @@ RARE = 5
 BATCH = 32
 RATE = 0.01
 CUT = 0.3
+#: Scores are counted in so many bins for each unit of their log-odds.
+BINS = 32
+#: One document in so many never trains but only sets thresholds.
+ASIDE = 4
 BLOCK_WORDS = 1 << 16
 SEED = 5
 
@@ -181,19 +189,30 @@ def fit(texts: list[np.ndarray], labels: np.ndarray) -> Model:
     return model
 
 
-def _best_cut(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The middle of the gap between scores that leaves the best F1 above it."""
-    order = np.argsort(-scores, kind="stable")
-    right = np.cumsum(labels[order])
-    f1 = 2 * right / (np.arange(1, len(order) + 1) + labels.sum())
+def _best_cut(counts: pd.DataFrame) -> float | None:
+    """The log-odds above which the best F1 is left, in the middle of the gap between scores.
+
+    ``counts`` has the documents of each ``toxic`` and ``bin``, ``unseen`` in
+    training and in ``total``. The unseen ones stand for all of their label.
+    None if a label has too few of them.
+    """
+    by_label = counts.groupby("toxic")[["unseen", "total"]].sum().reindex([0, 1], fill_value=0)
+    if by_label["unseen"].min() < 1:
+        return None
+    weight = counts["toxic"].map(by_label["total"] / by_label["unseen"])
+    held = (counts["unseen"] * weight).groupby([counts["bin"], counts["toxic"]]).sum().unstack(fill_value=0.0)
+    held = held[held.sum(axis=1) > 0].sort_index(ascending=False)
+    right = held[1].cumsum().to_numpy()
+    f1 = 2 * right / (held.sum(axis=1).cumsum().to_numpy() + right[-1])
     at = int(f1.argmax())
-    lower = scores[order[at + 1]] if at + 1 < len(order) else 0.0
-    return float((scores[order[at]] + lower) / 2)
+    bins = held.index.to_numpy()
+    below = bins[at + 1] + 1 if at + 1 < len(bins) else bins[at]
+    return float(bins[at] + below) / 2 / BINS
 
 
-def _logit(chance: float) -> float:
-    chance = min(max(chance, 1e-6), 1 - 1e-6)
-    return float(np.log(chance / (1 - chance)))
+def _log_odds(chance: np.ndarray | float) -> np.ndarray:
+    chance = np.clip(chance, 1e-9, 1 - 1e-9)
+    return np.log(chance / (1 - chance))
 
 
 def _learned_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,16 +230,17 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Mode
     """Learns from documents that ``labels`` (``doc_id``, ``toxic``) marks; None if a label is missing.
 
     Of each label, the ``sample`` documents that come first by a hash of their id
-    are used, without those held out for evaluation.
+    are fitted, without those set aside for the thresholds. All others set the
+    thresholds. Documents held out for evaluation do neither.
     """
-    marked = labels.where(may_learn()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    turn = F.xxhash64("doc_id").alias("turn")
-    chosen = [
-        marked.where(F.col("toxic") == label).select("doc_id", "toxic", turn).orderBy("turn", "doc_id").limit(sample)
-        for label in (0, 1)
-    ]
+    turn = F.xxhash64("doc_id")
+    marked = (
+        labels.where(may_learn()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+        .select("doc_id", "toxic", turn.alias("turn"), (F.pmod(turn, F.lit(ASIDE)) == 0).alias("aside"))
+    )
+    chosen = [marked.where(F.col("toxic") == label).orderBy("turn", "doc_id").limit(sample) for label in (0, 1)]
     # At most twice the sample's size, so small enough for every executor.
-    picked = F.broadcast(chosen[0].unionByName(chosen[1]))
+    picked = F.broadcast(chosen[0].unionByName(chosen[1]).where("not aside"))
     rows = (
         documents.select("doc_id", "text", "lang").join(picked, "doc_id")
         .select("text", "lang", "toxic", "turn")
@@ -229,33 +249,55 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Mode
         .sort_values(["turn", "lang"], kind="stable")
     )
     marks = rows["toxic"].to_numpy() == 1
-    texts = [np.frombuffer(b, np.uint16).reshape(-1, 2) for b in rows["buckets"]]
-    test = np.arange(len(texts)) % 4 == 3
-    if not marks[~test].any() or marks[~test].all():
+    if not marks.any() or marks.all():
         return None
-    model = fit([t for t, out in zip(texts, test) if not out], marks[~test])
-    first = np.concatenate([[0], np.cumsum([len(t) for t, out in zip(texts, test) if out])]).astype(int)
+    model = fit([np.frombuffer(b, np.uint16).reshape(-1, 2) for b in rows["buckets"]], marks)
+    last = F.when(F.col("toxic") == 1, int(rows["turn"][marks].max())).otherwise(int(rows["turn"][~marks].max()))
+    return calibrate(model, documents, marked.select("doc_id", "toxic", (F.col("aside") | (F.col("turn") > last)).alias("unseen")))
+
+
+def calibrate(model: Model, documents: DataFrame, marked: DataFrame) -> Model:
+    """Sets the thresholds by the documents that ``marked`` (``doc_id``, ``toxic``, ``unseen``) has."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins = np.floor(_log_odds(_scores(shared.value, batch)) * BINS).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("lang"), pa.array(bins)], ["doc_id", "lang", "bin"]
+            )
+
+    # Scored before they are joined, so that no text is shuffled.
+    texts = documents.where(may_learn()).select(F.col("doc_id").cast("long").alias("doc_id"), "text", "lang")
+    counts = (
+        texts.mapInArrow(run, "doc_id long, lang string, bin int")
+        .join(marked.where("toxic in (0, 1)"), "doc_id")
+        .groupBy("lang", "toxic", "bin")
+        .agg(F.count_if("unseen").alias("unseen"), F.count("*").alias("total"))
+        .toPandas()
+    )
     model.thresholds[None] = CUT
-    if test.any():
-        tried = np.concatenate([t for t, out in zip(texts, test) if out])
-        scores = model.scores(tried, first)
-        truth, langs = marks[test], rows["lang"].to_numpy()[test]
-        if truth.any():
-            model.bias += _logit(CUT) - _logit(_best_cut(scores, truth))
-            scores = model.scores(tried, first)
-        for lang in {x for x in langs if isinstance(x, str)}:
-            own = langs == lang
-            if min(truth[own].sum(), (~truth[own]).sum()) >= CALIBRATION:
-                model.thresholds[lang] = _best_cut(scores[own], truth[own])
+    cut = _best_cut(counts)
+    shift = 0.0 if cut is None else float(_log_odds(CUT)) - cut
+    model.bias += shift
+    for lang, own in counts.groupby("lang"):
+        if own.groupby("toxic")["unseen"].sum().reindex([0, 1], fill_value=0).min() >= CALIBRATION:
+            model.thresholds[lang] = float(1 / (1 + np.exp(-(_best_cut(own) + shift))))
     return model
 
 
+def _scores(model: Model, batch: pa.RecordBatch) -> np.ndarray:
+    found = np.zeros(batch.num_rows)
+    for row, end, words in word_slices(batch.column("text"), lower=True, letters=True):
+        found[row:end] = model.scores(word_buckets(words), words.first)
+    return found
+
+
 def _verdicts(model: Model | None, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The score of each text, and whether the threshold of its language rejects it."""
     found, cuts = np.zeros(batch.num_rows), np.ones(batch.num_rows)
     if model is not None:
-        for row, end, words in word_slices(batch.column("text"), lower=True, letters=True):
-            found[row:end] = model.scores(word_buckets(words), words.first)
+        found = _scores(model, batch)
         cuts = np.array([model.thresholds.get(x, model.thresholds[None]) for x in batch.column("lang").to_pylist()])
     return found, found >= cuts
 

@@ -127,3 +127,18 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(0 <= x.score <= 1 for x in toxicity.score(odd, model).collect())
     assert toxicity.train(documents, labels.where("toxic = 0")) is None
     assert toxicity.keep_clean(documents, None).count() == 900
+
+
+def test_toxicity_thresholds_keep_to_the_share_of_toxic_texts(spark):
+    r = random.Random(11)
+    insults = [f"insult{i}" for i in range(40)]  # made-up words that stand for insults
+    marks = [int(r.random() < 0.06) for _ in range(4000)]
+    texts = [" ".join([*plain.prose(r, 20).split(), *r.choices(insults, k=r.choice((2, 3, 4) if m else (0, 0, 1, 2)))]) for m in marks]
+    documents = plain.table(spark, texts)
+    labels = spark.createDataFrame(list(enumerate(marks)), "doc_id long, toxic int")
+    # The fitted sample is half toxic, unlike the table.
+    model = toxicity.train(documents, labels, sample=150)
+    rejected = {x.doc_id for x in toxicity.score(documents, model).where("rejected").collect()}
+    clean = [i for i, m in enumerate(marks) if not m]
+    assert len(rejected.intersection(clean)) < 0.04 * len(clean)
+    assert len(rejected) > 0.4 * sum(marks)
