@@ -2,12 +2,15 @@
 
 Documents are linked by sharing a group, by default an equal text. Balanced
 label propagation: every row starts in the shard its hash gives. In each round a
-group votes for the shard that most of its rows are in, and its other rows ask
-to move there. A shard grants requests up to its quota; if more rows ask, it
-grants a share of the groups, picked by hash. After the rounds, the rows a shard
-holds above its exact quota fill the shards below theirs, rows without a group
-first, so row counts differ by one at most. A group that would fill more than
-half a shard is dealt out in pieces of that size.
+group votes for the shard that most of its rows are in, with ties drawn anew,
+and its other rows ask to move there. A shard grants requests up to its quota,
+counting the rows that leave it in the same round; if more rows ask, it grants a
+share of the groups, picked by hash, and always the smallest request that fits
+in its free room. Rounds go on until nobody asks or nothing moves. A group that
+moves is whole from then on, so they end. Then the rows a shard holds above its
+exact quota fill the shards below theirs, rows without a group first, so row
+counts differ by one at most. A group that would fill more than half a shard is
+dealt out in pieces of that size.
 
 Everything is DataFrame work on narrow rows. Votes are counted before they are
 shuffled, and places within a shard come from the counts of small hashed bins,
@@ -20,14 +23,15 @@ that share a doc_id are placed one by one. An empty table gives an empty result.
 
 from __future__ import annotations
 
-from itertools import accumulate
+from itertools import accumulate, count
+from math import inf
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window as W, functions as F
 
 from panel_analytics.llm.tables import read_corpus, stored
 
 SHARDS = 40
-ROUNDS = 4
 PIECES = 2
 BINS = 4096
 
@@ -49,30 +53,52 @@ def _counts(rows: DataFrame, shard: str, shards: int, weight: str = "1") -> list
     return [held.get(s, 0) for s in range(shards)]
 
 
-def propagate(members: DataFrame, quota: float, shards: int, rounds: int = ROUNDS) -> DataFrame:
+def _granted(moves: dict[tuple[int, int], int], room: list[float]) -> list[float]:
+    """The share of the rows asking for each shard that fits in it, if others leave by the same shares."""
+    asked, wishes = np.zeros(len(room)), np.zeros((len(room), len(room)))
+    for (shard, target), n in moves.items():
+        wishes[shard, target] = n
+        asked[target] += n
+    shares, before = np.ones(len(room)), None
+    while before is None or np.abs(shares - before).max() > 1e-3:  # shares only fall, so this ends
+        before = shares
+        shares = np.clip((np.array(room) + wishes @ shares) / np.maximum(asked, 1), 0, shares)
+    return shares.tolist()
+
+
+def propagate(members: DataFrame, quota: float, shards: int) -> DataFrame:
     """Moves the rows of each ``piece`` towards one ``shard``, of which each takes ``quota`` of them.
 
     ``members`` has the columns ``row``, ``piece`` and ``shard``; they come back
     with the shards reached.
     """
-    for turn in range(rounds):
+    left = None
+    for turn in count():
         votes = members.groupBy("piece", "shard").agg(F.count("*").alias("votes"))
         wanted = votes.groupBy("piece").agg(
-            F.max_by("shard", F.struct("votes", F.xxhash64("piece", "shard"))).alias("wanted")
+            F.max_by("shard", F.struct("votes", F.xxhash64("piece", "shard", F.lit(turn)))).alias("wanted"),
+            (F.sum("votes") - F.max("votes")).alias("moving"),
         )
-        requests = votes.join(wanted, "piece").groupBy("shard", "wanted").agg(F.sum("votes").alias("n"))
-        requests = requests.collect()  # at most one row for each pair of shards
-        held, asked = [0] * shards, [0] * shards
-        for shard, target, n in requests:
-            held[shard] += n
-            asked[target] += n if shard != target else 0
-        if not any(asked):
+        requests = votes.join(wanted, "piece").groupBy("shard", "wanted").agg(
+            F.sum("votes").alias("n"), F.min(F.struct("moving", "piece")).alias("least")
+        )
+        moves, room, least = {}, [quota] * shards, [(inf, None)] * shards
+        for shard, target, n, smallest in requests.collect():  # at most one row for each pair of shards
+            room[shard] -= n
+            if shard != target:
+                moves[shard, target] = n
+                least[target] = min(least[target], tuple(smallest))
+        asked = sum(moves.values())
+        if asked in (0, left):
             break
-        granted = [max(0.0, quota - h) / a if a else 0.0 for h, a in zip(held, asked)]
-        moved = F.when(_share("piece", turn) < _by_shard(granted, "wanted"), F.col("wanted"))
+        left = asked
+        fitting = [piece if moving <= r else None for (moving, piece), r in zip(least, room)]
+        goes = (_share("piece", turn) < _by_shard(_granted(moves, room), "wanted")) | F.coalesce(
+            F.col("piece") == _by_shard(fitting, "wanted").cast("long"), F.lit(False)
+        )
         members = stored(
             members.join(wanted, "piece").select(
-                "row", "piece", moved.otherwise(F.col("shard")).alias("shard")
+                "row", "piece", F.when(goes, F.col("wanted")).otherwise(F.col("shard")).alias("shard")
             ),
             "shard-round",
         )

@@ -28,6 +28,16 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sharding.shard_documents(plain.table(spark, ["x"]).limit(0), 7).count() == 0
 
 
+def test_shards_join_copies_when_every_row_has_one(spark):
+    texts = [f"text {i}" for i in range(700)] * 2
+    rows = sharding.shard_documents(plain.table(spark, texts), 7).collect()
+    counts, places = Counter(x.shard for x in rows), defaultdict(set)
+    for x in rows:
+        places[texts[x.doc_id]].add(x.shard)
+    assert set(counts.values()) == {200}
+    assert sum(len(p) > 1 for p in places.values()) <= 35
+
+
 def test_mixing_reaches_target_weights(spark):
     r = random.Random(6)
     sources = ["big"] * 1500 + ["small"] * 300 + [None] * 200
