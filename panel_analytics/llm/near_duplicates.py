@@ -38,7 +38,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from panel_analytics.llm.grouping import BUCKET_ENTRIES, PACKED, group_similar, packed_entries, shared_entries
-from panel_analytics.llm.tables import keyed_texts, read_corpus, small_side, stored
+from panel_analytics.llm.tables import keyed_texts, read_corpus, small_side, stored, without
 from panel_analytics.llm.words import Words, mix, range_hashes, word_slices
 
 WORDS = 5
@@ -199,8 +199,12 @@ def _may_be_linked(members: DataFrame, early: DataFrame) -> DataFrame:
     )
 
 
-def near_duplicate_groups(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key``, ``n_shingles`` and ``component_id`` of every document."""
+def _components(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key``, ``n_shingles``, ``component`` and ``component_id`` of every document.
+
+    ``component`` tells groups apart even if no row of them has a doc_id; it is
+    null for texts without words.
+    """
     texts = keyed_texts(documents)
     profiles = stored(
         texts.mapInArrow(_profiles, "doc_id long, text_key long, n_shingles long, node long"), "shingle-profiles"
@@ -227,21 +231,37 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     nodes = profiles.where("node != 0").groupBy("node").agg(F.min("doc_id").alias("least"))
     grouped = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = stored(grouped.join(names, "component").select("node", "component_id"), "near-duplicate-groups")
+    named = stored(grouped.join(names, "component").select("node", "component", "component_id"), "near-duplicate-groups")
     return profiles.join(named, "node", "left").select(
-        "doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "text_key", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
-def surplus_copies(documents: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text_key`` of all documents but one of each group.
+def near_duplicate_groups(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key``, ``n_shingles`` and ``component_id`` of every document."""
+    return _components(documents).drop("component")
+
+
+def keep_one_copy(documents: DataFrame) -> DataFrame:
+    """One document of each group, unchanged, and all texts without words.
 
-    The one with the group's smallest doc_id stays. Texts without words and rows
-    without a doc_id are in no group.
+    The one with the smallest doc_id stays, or one without a doc_id if the group
+    has no other. Of rows that share that id, the smallest text hash decides, and
+    of rows that share the text too, any one stays.
     """
-    groups = near_duplicate_groups(documents)
-    named = groups.where("n_shingles > 0 and doc_id is not null")
-    return named.where("doc_id != component_id").select("doc_id", "text_key")
+    rows = stored(_components(documents).where("n_shingles > 0"), "copies")
+    place = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")
+    first = rows.groupBy("component").agg(F.min(place).alias("first"), F.count("*").alias("rows"))
+    first = small_side(stored(first.where("rows > 1").select("component", "first"), "first-copies"))
+    copies = rows.join(first, "component").groupBy("doc_id", "text_key", (place == F.col("first")).alias("stays"))
+    copies = stored(copies.agg(F.count("*").alias("rows")).where("rows > 1 or not stays"), "surplus-copies")
+    kept = without(documents, copies)
+    repeated = copies.where("stays").select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
+    if repeated.isEmpty():
+        return kept
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("key"))
+    again = documents.join(small_side(repeated), same).dropDuplicates(["id", "key"])
+    return kept.unionByName(again.select(*documents.columns))
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

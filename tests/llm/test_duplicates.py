@@ -35,6 +35,19 @@ def test_near_duplicates(spark):
     assert sorted(map(tuple, got)) == plain.near_copies(list(enumerate(texts)))
 
 
+def test_one_copy_stays_without_or_with_shared_ids(spark):
+    r = random.Random(12)
+    a, b, c, d = (plain.prose(r, 60, 5000) for _ in range(4))
+    texts = [(None, a), (None, a), (None, a + " more"), (5, b), (5, b), (5, b + " more"), (9, b), (None, b)]
+    texts += [(7, c), (None, c), (None, d), (None, None), (None, None), (1, "")]
+    documents = plain.table(spark, texts)
+    kept = near_duplicates.keep_one_copy(documents)
+    assert kept.columns == documents.columns
+    got = sorted((x.text or "", x.doc_id or 0) for x in kept.collect())
+    assert got[:3] == [("", 0), ("", 0), ("", 1)] and len(got) == 7
+    assert {(text.removesuffix(" more"), i) for text, i in got[3:]} == {(a, 0), (b, 5), (c, 7), (d, 0)}
+
+
 def test_repeated_lines(spark):
     r = random.Random(3)
     base = [plain.prose(r, 8) for _ in range(6)] + ["short line", "x" * 24, "x" * 26]
