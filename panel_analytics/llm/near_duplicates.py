@@ -12,10 +12,9 @@ of its shingles. Sets below ``WIDE`` shingles have few segments to choose from,
 theirs are also indexed with each shingle left out in turn, which finds segments
 that differ by one; sets of ``TINY`` or fewer are indexed shingle by shingle.
 
-Costs decide which segments a set relies on: it has more than it needs, so it
-skips the most expensive ones, those that other sets share. A set that shares no
-more than it can skip has no similar one and drops out, which removes nearly all
-that only have common phrases. Candidates are verified exactly. As only groups
+All segments of a set are indexed, more than a match needs. A set that shares too
+few of them with others has no similar one and drops out, which removes nearly
+all that only have common phrases. Candidates are verified exactly. As only groups
 are asked for, a set is first compared with one other where several meet, then
 only with sets still in different groups. Those pairs are narrowed down further:
 the rarest shingle that two linked sets share comes early in both, when each is
