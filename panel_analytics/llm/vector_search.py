@@ -1,10 +1,9 @@
-"""Exact top-k search by inner product with cover trees over vectors and queries.
+"""Exact top-k search by inner product with ball trees over vectors and queries.
 
 Vectors are dealt to cells by their nearest centre, picked from a bounded sample,
 and cells to blocks of ``BLOCK`` vectors at most. Every block, of vectors or
-of queries, is indexed by a cover tree: a node's points lie within its radius
-of its centre, and its children's radii are at most half of it where points
-allow. For a node of queries with centre q and radius r, and one of vectors with x
+of queries, is indexed by a ball tree: a node's points lie within its radius
+of its centre, their mean, and it has ``CHILDREN`` children at most. For a node of queries with centre q and radius r, and one of vectors with x
 and s, no score exceeds q.x + |q|s + |x|r + rs; the pair is skipped when that is
 below the worst kth score of the node's queries.
 
@@ -52,7 +51,7 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
 
 
-class CoverTree:
+class BallTree:
     """Points in tree order; node i spans ``first[i]:last[i]`` and has ``children[i]``."""
 
     def __init__(self, points: np.ndarray):
@@ -87,7 +86,7 @@ def search_pair(
     if not len(vectors):
         none = np.zeros(0, int)
         return none, none, np.zeros(0), worst
-    asked, given = CoverTree(queries), CoverTree(vectors)
+    asked, given = BallTree(queries), BallTree(vectors)
     worst = worst[asked.order].copy()
     query_rows, rows = query_rows[asked.order], rows[given.order]
     found = []
