@@ -3,6 +3,8 @@
 from panel_analytics.operators.dedup import keep_first, keep_largest
 from panel_analytics.operators.isotonic import isotonic_by_group, pool_adjacent_violators
 from panel_analytics.operators.pivot import pivot_count, pivot_sum
+from panel_analytics.operators.ranks import order_statistics
+from panel_analytics.operators.stacking import take_back_latest
 from panel_analytics.operators.windows import running_sum, trailing_days
 
 __all__ = [
@@ -10,8 +12,10 @@ __all__ = [
     "pool_adjacent_violators",
     "keep_first",
     "keep_largest",
+    "order_statistics",
     "pivot_count",
     "pivot_sum",
     "running_sum",
+    "take_back_latest",
     "trailing_days",
 ]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panel_analytics.plans import cohorts, epidemic, jobs, retail, vaccination
+from panel_analytics.plans import cohorts, customers, epidemic, jobs, retail, vaccination
 from panel_analytics.session import stable_path
 from panel_analytics.sources.sinks import publish_files
 from panel_analytics.sources.tables import (
@@ -311,6 +311,13 @@ def epi_vaccination_text_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return vaccination.vaccination_text_audit(vaccination_reports(spark, base_dir))
 
 
+def epi_unmatched_doses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dose reports that match no case report, with the reason and the place probably meant."""
+    return vaccination.unmatched_doses(
+        case_reports(spark, base_dir), vaccination_reports(spark, base_dir)
+    )
+
+
 def epi_vaccination_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """One dose report per (location, date), the largest by parsed doses, total and text."""
     return vaccination.vaccination_dedup(vaccination_reports(spark, base_dir))
@@ -379,6 +386,30 @@ def retail_retention_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables["retention_matrix"]
 
 
+def retail_net_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes every cleaned line net of cancelled units, and cancellations without a purchase
+    apart; returns the former.
+    """
+    net, _ = customers.net_sales(
+        invoice_lines(spark, base_dir), stable_path(spark, "retail_net_sales")
+    )
+    return net
+
+
+def retail_frequent_baskets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every set of products found together on at least 2 % of all invoices, with its lift."""
+    return customers.frequent_baskets(
+        _who_when(spark, base_dir), stable_path(spark, "retail_frequent_baskets")
+    )
+
+
+def retail_customer_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every customer scored from 1 to 5 on recency, frequency and revenue against all others."""
+    return customers.customer_scores(
+        _facts(spark, base_dir), stable_path(spark, "retail_customer_scores")
+    )
+
+
 # Models and repairs.
 
 def epi_cumulative_repair(spark: SparkSession, base_dir: str) -> DataFrame:

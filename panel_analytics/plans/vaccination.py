@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panel_analytics.functions import contains_text, dose_text_form, parse_doses, ratio
+from panel_analytics.functions import contains_text, dose_text_form, fold_text, parse_doses, ratio
 from panel_analytics.operators import keep_largest, running_sum
 from panel_analytics.plans.epidemic import DEFAULT_PLACE, countries
 from panel_analytics.schemas import STAGING_COLUMNS_DDL
@@ -51,18 +51,10 @@ def dose_pairs(
 def with_running_doses(pairs: DataFrame) -> DataFrame:
     """Kept pairs with ``total_vaccination_rolling``: doses of the location up to their date.
 
-    Doses are first summed per (location, date), combined map-side, so the
-    running-sum window of a location holds one row per day however many
-    repeated reports it has; the daily totals are then joined back to the pairs.
-    Equal dates share one total, as with a RANGE frame over the pairs.
+    Equal dates share one total. A location reports once a day, give or take
+    repeats, so its window stays a short series at any data volume.
     """
-    daily = pairs.groupBy("location", "date").agg(F.sum("doses").alias("day_doses"))
-    running = daily.select(
-        "location",
-        "date",
-        running_sum("day_doses", ["location"], "date").alias("total_vaccination_rolling"),
-    )
-    return pairs.join(running, ["location", "date"], "inner")
+    return pairs.withColumn("total_vaccination_rolling", running_sum("doses", ["location"], "date"))
 
 
 def rolling_vaccinations(
@@ -161,15 +153,10 @@ WITH pairs AS (
     WHERE c.continent IS NOT NULL
       AND instr(lower(c.location), lower('{lit}')) > 0
   ) WHERE new_vaccinations > 1
-), daily AS (
-  SELECT location, date, sum(new_vaccinations) OVER (PARTITION BY location ORDER BY date
-           RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total_vaccination_rundown
-  FROM (SELECT location, date, sum(new_vaccinations) AS new_vaccinations
-        FROM pairs GROUP BY location, date)
 )
-SELECT p.continent, p.location, p.date, p.population, p.new_vaccinations,
-       p.total_vaccinations, d.total_vaccination_rundown
-FROM pairs p JOIN daily d ON p.location = d.location AND p.date = d.date
+SELECT *, sum(new_vaccinations) OVER (PARTITION BY location ORDER BY date
+         RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total_vaccination_rundown
+FROM pairs
 """
 
 
@@ -184,6 +171,33 @@ def publish_vaccination_view(
     return publish_view(spark, name, vaccination_view_sql(place, cases_table, vacc_table))
 
 
+def unmatched_doses(cases: DataFrame, vacc: DataFrame) -> DataFrame:
+    """Dose reports without a case report of equal location and date, and why.
+
+    ``reason`` is ``date`` if the location has case reports on other dates only,
+    ``spelling`` if it has some under a name that differs in case or edge white
+    space, else ``place``. ``case_location`` is the name meant, if there is one.
+    """
+    days = cases.select("location", "date").distinct()
+    missing = vacc.join(days, ["location", "date"], "left_anti")
+    known = cases.select("location").distinct()
+    exact = known.select("location", F.col("location").alias("same_name"))
+    folded = known.groupBy(fold_text("location").alias("folded")).agg(
+        F.min("location").alias("similar_name")
+    )
+    found = missing.join(exact, "location", "left").join(
+        folded, fold_text(missing["location"]) == folded["folded"], "left"
+    )
+    return found.select(
+        "location", "date", "new_vaccinations", "total_vaccinations",
+        F.when(F.col("same_name").isNotNull(), "date")
+        .when(F.col("similar_name").isNotNull(), "spelling")
+        .otherwise("place")
+        .alias("reason"),
+        F.coalesce("same_name", "similar_name").alias("case_location"),
+    )
+
+
 def case_vaccination_panel(cases: DataFrame, vacc: DataFrame) -> DataFrame:
     """Every case row with its dose reports of exactly equal location and date, where they exist."""
     v = with_doses(vacc).select(
@@ -301,6 +315,19 @@ FROM ({staged_rows_sql(place)}) AS s
 """
 
 
+# DuckDB statement of the dose reports that match no case report.
+UNMATCHED_DOSES_SQL = """
+SELECT v.location, v.date, v.new_vaccinations, v.total_vaccinations,
+       CASE WHEN v.location IN (SELECT location FROM case_reports) THEN 'date'
+            WHEN lower(trim(v.location)) IN (SELECT lower(trim(location)) FROM case_reports)
+            THEN 'spelling' ELSE 'place' END AS reason,
+       CASE WHEN v.location IN (SELECT location FROM case_reports) THEN v.location
+            ELSE (SELECT min(c.location) FROM case_reports c
+                  WHERE lower(trim(c.location)) = lower(trim(v.location))) END AS case_location
+FROM vaccination_reports v
+WHERE NOT EXISTS (SELECT 1 FROM case_reports c WHERE c.location = v.location AND c.date = v.date)
+"""
+
 # DuckDB statement of the case and dose panel.
 CASE_VACCINATION_PANEL_SQL = f"""
 WITH v AS (SELECT *, {DOSES_SQL} AS doses FROM vaccination_reports)

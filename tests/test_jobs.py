@@ -3,14 +3,14 @@
 import datetime as dt
 import uuid
 
-from panel_analytics.plans import cohorts, jobs, retail, vaccination
+from panel_analytics.plans import cohorts, jobs, retail, vaccination, vaccination_catalog
 from panel_analytics.plans.merge import CleanLinesTable
 from panel_analytics.session import stable_path
 from panel_analytics.sources import csv as csv_source
 from panel_analytics.sources.sinks import (
     append, create_table, drop_table, materialize, publish_view,
 )
-from tests.fixtures import RETAIL_ROWS, cases_df, retail_df, vacc_df
+from tests.fixtures import RETAIL_ROWS, VACC_ROWS, cases_df, retail_df, vacc_df
 
 
 def _folder(spark, name):
@@ -70,6 +70,26 @@ def test_vaccination_view_follows_source_tables(spark):
     assert rows[0].total_vaccinations == 11
 
 
+def test_catalog_view_shows_later_loads_to_other_sessions(spark):
+    cases, doses = cases_df(spark), vacc_df(spark)
+    expected = _rows(spark.sql("SELECT 1 WHERE false"))
+    for split in (3, 0, len(VACC_ROWS)):
+        vaccination_catalog.create_catalog(spark, _folder(spark, "catalog"), "India")
+        vaccination_catalog.load_cases(cases)
+        vaccination_catalog.load_doses(vacc_df(spark, VACC_ROWS[:split]))
+        other = spark.newSession()
+        early = vaccination_catalog.read_catalog_view(other).count()
+        vaccination_catalog.load_doses(vacc_df(spark, VACC_ROWS[split:]))
+        rows = _rows(vaccination_catalog.read_catalog_view(other))
+        assert len(rows) == 4 and early == {3: 1, 0: 0}.get(split, 4)
+        assert rows == _rows(vaccination_catalog.read_catalog_view(spark.newSession()))
+        expected = expected or rows
+        assert rows == expected
+    cases.createOrReplaceTempView("case_reports")
+    doses.createOrReplaceTempView("vaccination_reports")
+    assert expected == _rows(vaccination.publish_vaccination_view(spark, "India"))
+
+
 def test_clean_and_rejected_partition_the_input(spark):
     folder = _folder(spark, "split")
     lines = retail_df(spark)

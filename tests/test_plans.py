@@ -13,7 +13,7 @@ JVM_ONLY = [
     and name not in {
         "epi_cumulative_repair", "customer_return_model", "retail_rejected_lines",
         "epi_series_validation", "epi_vaccination_staged", "epi_vaccination_view",
-        "epi_exploration_batch", "retail_retention_report",
+        "epi_exploration_batch", "retail_retention_report", "retail_net_sales",
     }
 ]
 
@@ -53,3 +53,16 @@ def test_isotonic_groups_are_bounded_by_dates(spark, data_root):
     plan = _plan(queries.epi_cumulative_repair(spark, f"{data_root}/sf0.001"))
     assert "FlatMapGroupsInPandas" in plan
     assert plan.index("HashAggregate") > plan.index("FlatMapGroupsInPandas")
+
+
+@pytest.mark.parametrize("name,tables", [
+    ("epi_rolling_vaccinations", 2), ("epi_vaccination_percentage", 2), ("epi_vaccination_view", 2),
+])
+def test_running_doses_read_each_table_once(spark, data_root, name, tables):
+    plan = _plan(getattr(queries, name)(spark, f"{data_root}/sf0.001"))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, flags=re.M)) == tables
+
+
+def test_customer_scores_rank_nobody_in_one_task(spark, data_root):
+    plan = _plan(queries.retail_customer_scores(spark, f"{data_root}/sf0.001"))
+    assert "Window" not in plan
