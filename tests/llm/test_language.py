@@ -1,10 +1,12 @@
 """Collocations, language-model scores and conversation repair against plain Python, on made-up text."""
 
+import hashlib
 import random
 import re
 from collections import Counter
+from functools import cache
 
-from panel_analytics.llm import collocations
+from panel_analytics.llm import collocations, conversation_repair
 from tests.llm import plain
 
 
@@ -53,3 +55,94 @@ def test_collocations_equal_plain_counts(spark):
         got = sorted(tuple(x) for x in collocations.mine_collocations(documents, least, top).collect())
         assert got and got == plain_collocations(list(zip(langs, texts)), least, top)
     assert collocations.mine_collocations(documents.limit(0)).count() == 0
+
+
+def plain_repair(rows):
+    """The cheapest edits of one conversation's sorted (turn, role, text) rows, by trying all."""
+    seen, turns, faults = set(), [], Counter()
+    for _, role, text in rows:
+        last = re.findall(r"[^ \t-\r]", text)[-1:]
+        fault = (
+            "blank" if not last else "duplicate" if (role, text) in seen
+            else "truncated" if last[0] not in ".!?" else None
+        )
+        seen.add((role, text))
+        faults[fault] += 1
+        turns.append((role, text, fault))
+    following = {"": "u", "s": "u", "u": "a", "a": "u"}
+    names = {"u": "user", "a": "assistant"}
+
+    @cache
+    def best(i, state, inserts):
+        """Cost, letters and lines of the rest; at most three insertions in a row can pay."""
+        to = following[state]
+        found = []
+        if i == len(turns) and state in ("", "a"):
+            found.append((0, "", ()))
+        if inserts < 3:
+            cost, letters, lines = best(i, to, inserts + 1)
+            found.append((cost + 5, "I" + letters, (f"{names[to]}:", *lines)))
+        if i < len(turns):
+            role, text, fault = turns[i]
+            extra = 5 if fault == "truncated" else 0
+            cost, letters, lines = best(i + 1, state, 0)
+            found.append((cost + 2, "D" + letters, lines))
+            if fault in (None, "truncated"):
+                if role[:1] == to or (role[:1] == "s" and state == ""):
+                    cost, letters, lines = best(i + 1, role[:1], 0)
+                    found.append((cost + extra, "K" + letters, (f"{role}:{text}", *lines)))
+                cost, letters, lines = best(i + 1, to, 0)
+                found.append((cost + 1 + extra, "R" + letters, (f"{names[to]}:{text}", *lines)))
+        return min(found, default=(10**9, "", ()))
+
+    cost, audit, lines = best(0, "", 0)
+    initials = [r[:1] for _, r, _ in rows]
+    illegal = sum(a + b not in ("su", "ua", "au") for a, b in zip(initials, initials[1:]))
+    numbers = {t for t, _, _ in rows if t is not None}
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    digest = hashlib.sha256("\n".join(lines).encode()).hexdigest()
+    return gaps, faults["blank"], faults["duplicate"], faults["truncated"], illegal, cost, audit, digest
+
+
+def check_repair(spark, rows, ids=(), **options):
+    schema = "node int, conv_id long, turn long, role string, text string, chunk string"
+    turns = spark.createDataFrame([(0, *r, "x") for r in rows], schema).repartition(3)
+    everyone = spark.createDataFrame([(i,) for i in {r[0] for r in rows} | set(ids)], "conv_id long")
+    got = {r.conv_id: tuple(r)[1:] for r in conversation_repair.repair_conversations(turns, everyone, **options).collect()}
+    own = {i: [] for i in everyone.toPandas()["conv_id"].astype(object).where(lambda x: x.notna(), None)}
+    for conv, turn, role, text in rows:
+        own[conv].append((turn, " " if role is None else role, " " if text is None else text))
+    for conv, turns in own.items():
+        turns.sort(key=lambda t: (t[0] is not None, t[0] or 0, t[1].encode(), t[2].encode()))
+        assert got[conv] == plain_repair(turns), conv
+    assert len(got) == len(own)
+
+
+def made_up_turns(r, conversations, longest):
+    texts = ["Fine.", "Why?", "cut off", " ", "", None, "Next!\n", "é\x0b", "a. b"]
+    roles = ["user", "assistant", "user", "assistant", "system", "tool", None]
+    return [
+        (c, r.choice([i, i, i, i // 2, None]), r.choice(roles), r.choice([r.choice(texts), f"Text {r.random()}."]))
+        for c in range(conversations) for i in range(r.randint(1, longest))
+    ]
+
+
+def test_repairs_are_the_cheapest_edits(spark):
+    rows = made_up_turns(random.Random(9), 150, 9)
+    check_repair(spark, rows + rows[:5], ids=[900, 901])
+    assert conversation_repair.repair_conversations(
+        spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    ).count() == 0
+
+
+def test_repairs_of_divided_conversations(spark):
+    r = random.Random(10)
+    rows = made_up_turns(r, 12, 60)
+    # Alike all through, so that what comes after the last turn matters up to the first one.
+    rows += [(100, i, "user", f"{i}.") for i in range(61)] + [(101, i, "assistant", f"{i}") for i in range(40)]
+    rows += [(102, i, ("user", "assistant")[i % 2], f"{i}.") for i in range(50)] + [(103, 1, "user", "Same.")] * 20
+    check_repair(spark, rows, chunk_turns=3)
+
+
+def test_repair_of_a_very_long_text(spark):
+    check_repair(spark, [(1, 0, "user", "x" * 3_000_000 + "."), (1, 1, "assistant", "Ok."), (1, 2, "user", "y" * 2_000_000)])
