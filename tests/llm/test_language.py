@@ -1,12 +1,17 @@
 """Collocations, language-model scores and conversation repair against plain Python, on made-up text."""
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
 from functools import cache
 
-from panel_analytics.llm import collocations, conversation_repair
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from panel_analytics.llm import collocations, conversation_repair, spelling, text_scores
 from tests.llm import plain
 
 
@@ -146,3 +151,67 @@ def test_repairs_of_divided_conversations(spark):
 
 def test_repair_of_a_very_long_text(spark):
     check_repair(spark, [(1, 0, "user", "x" * 3_000_000 + "."), (1, 1, "assistant", "Ok."), (1, 2, "user", "y" * 2_000_000)])
+
+
+def plain_base_scores(rows, learned):
+    def tokens(text):
+        return [*re.findall(rb"[^ \t-\r]+", re.sub(b"[A-Z]", lambda m: m[0].lower(), (text or "").encode())), b""]
+
+    counts = Counter(t for i, text in rows if i in learned for t in tokens(text))
+    total = sum(counts.values())
+    out = []
+    for i, text in rows:
+        own = tokens(text)
+        base = sum(math.log10((counts[t] + 0.1) / (total + 0.1 * (len(counts) + 1))) for t in own)
+        out.append((i, len(own), sum(t in counts for t in own), total, base))
+    return out
+
+
+@pytest.mark.parametrize("dictionary", [1 << 20, 0])
+def test_base_scores_equal_plain_ones(spark, monkeypatch, dictionary):
+    monkeypatch.setattr(text_scores, "DICTIONARY", dictionary)
+    r = random.Random(11)
+    texts = [plain.prose(r, r.randint(1, 60)) + f" New{i // 3} É\x0bé" for i in range(120)]
+    texts += [None, "", " \n", "x" * 200_000, "Aa aa " * 500, texts[0], texts[0]]
+    documents = plain.table(spark, texts).repartition(3)
+    learned = set(range(0, len(texts), 2))
+    model = text_scores.train(documents.where("doc_id % 2 = 0"))
+    got = sorted(text_scores.score_texts(documents, model).collect())
+    for row, expected in zip(got, plain_base_scores(list(enumerate(texts)), learned), strict=True):
+        assert tuple(row)[:4] == expected[:4] and row.base_score == pytest.approx(expected[4])
+        assert row.score < 0 and (row.bits_per_byte is None) == (not texts[row.doc_id])
+
+
+def test_model_predicts_held_out_text_better_than_plain_counts(spark, data_root):
+    rows = text_scores.document_scores(spark, f"{data_root}/sf0.01").where("held_out").collect()
+    assert rows and sum(x.score for x in rows) > sum(x.base_score for x in rows)
+
+
+def test_unseen_words_like_known_ones_are_likelier(spark):
+    r = random.Random(12)
+    parts = ["tion", "re", "ber", "lo", "an", "est"]
+    documents = plain.table(spark, [" ".join("".join(r.choices(parts, k=4)) for _ in range(40)) for _ in range(200)])
+    model = text_scores.train(documents)
+    pair = plain.table(spark, ["tionreberloanest" * 3, "noiterrebolnatse" * 3])
+    alike, strange = sorted(text_scores.score_texts(pair, model).collect())
+    assert alike.n_known == strange.n_known == 1 and alike.base_score == strange.base_score
+    assert alike.score > strange.score + 10
+    nothing = text_scores.train(documents.limit(0))
+    assert all(x.score < -5 and x.train_tokens == x.n_known == 0 for x in text_scores.score_texts(documents, nothing).collect())
+    assert text_scores.score_texts(documents.limit(0), nothing).count() == 0
+
+
+def test_spelling_probabilities_add_up_to_one():
+    sample = pa.array(["abba", "baab", "ab", "ba"] * 50)
+    table = np.zeros(spelling.TABLE, np.uint32)
+    spelling.tally(sample, table)
+    speller = spelling.Speller(table, sample)
+    # After "ab" any of the 256 bytes may follow; a word's closing byte is the end of its bits.
+    symbols = spelling.Symbols.of(np.frombuffer(b"ab" * 256, np.uint8), np.arange(257) * 2)
+    symbols.data[2::3] = np.arange(256)
+    total = np.zeros(256)
+    for place, bit, node, slots in symbols.bits():
+        x = speller._mixed(*speller._inputs(place, slots, None))
+        one = (spelling._squash(x) + speller.refined[node, speller._level(x)]) / 2
+        total += np.log(np.where(bit == 1, one, 1 - one))[2::3]
+    assert np.exp(total).sum() == pytest.approx(1, abs=1e-3)
