@@ -37,7 +37,9 @@ TOP = 2000
 BINNED = 3
 BINS = 1 << 22
 UNDETERMINED = "und"
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
+#: Different runs that a task holds before it hands their counts on.
+HELD = 300_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -103,62 +105,71 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[dict[int, str], Pieces]]:
 
 def _tally(least: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2 * BINS, np.uint16)
+        total = np.zeros(2 * BINS, np.uint32)
         for batch in batches:
             for _, pieces in _slices(batch):
                 for n in range(1, BINNED + 1):
-                    found = _bins(pieces.hashes(pieces.runs(n), n), n)
-                    half = slice(BINS, None) if n == BINNED else slice(0, BINS)
-                    own = np.bincount(found - (half.start or 0), minlength=BINS)
-                    # What reaches the limit in one task is frequent, so counts can stop there.
-                    total[half] = np.minimum(total[half] + own, least)
-        yield from in_blocks(total.astype(np.uint8 if least < 256 else np.uint16))
+                    np.add.at(total, _bins(pieces.hashes(pieces.runs(n), n), n), np.uint32(1))
+        # What reaches the limit in one task is frequent, so its count can stop there.
+        yield from in_blocks(np.minimum(total, least).astype(np.uint8 if least < 256 else np.uint16))
 
     return count
 
 
-def _counted(
-    names: dict[int, str], codes: np.ndarray, phrases: list[bytes], words: int, counts: np.ndarray
-) -> pa.RecordBatch:
+def _counted(counts: dict[int, int], runs: dict[int, tuple[str, bytes, int]]) -> pa.RecordBatch:
+    names, phrases, words = zip(*runs.values())
     return pa.RecordBatch.from_arrays(
         [
-            pa.array([names[c] for c in codes.tolist()], pa.string()),
+            pa.array(names, pa.string()),
             pa.array(phrases, pa.binary()).cast(pa.string()),
-            pa.array(np.full(len(phrases), words, np.int32)),
-            pa.array(counts.astype(np.int64)),
+            pa.array(words, pa.int32()),
+            pa.array(counts.values(), pa.int64()),
         ],
         ["lang", "phrase", "words", "n"],
     )
 
 
 def _count_runs(allowed, longest: int):
-    """Counts the runs that the bins let through, slice by slice, and all words as a run of none."""
+    """Counts the runs that the bins let through, and all words as a run of none."""
+
+    def found(names: dict[int, str], pieces: Pieces, bins: np.ndarray) -> Iterator[tuple[int, int, tuple]]:
+        codes, sizes = np.unique(pieces.language, return_counts=True)
+        for code, size in zip(codes.tolist(), sizes.tolist()):
+            yield -1 - code, size, (names[code], b"", 0)
+        text = pieces.data.tobytes()
+        passes = np.zeros(0, bool)
+        for n in range(1, longest + 1):
+            starts = pieces.runs(n)
+            if n > 1:  # both runs of one word less must have passed
+                starts = starts[passes[starts] & passes[starts + 1]]
+            hashes = pieces.hashes(starts, n)
+            if n <= BINNED:
+                good = bins[_bins(hashes, n)] > 0
+                starts, hashes = starts[good], hashes[good]
+            passes = np.zeros(len(pieces.piece) + 1, bool)
+            passes[starts] = True
+            keys, first, counts = np.unique(hashes, return_index=True, return_counts=True)
+            first = starts[first]
+            places = zip(pieces.language[first].tolist(), pieces.starts[first].tolist(), pieces.ends[first + n - 1].tolist())
+            for key, count, (code, begin, end) in zip(keys.tolist(), counts.tolist(), places):
+                yield key, count, (names[code], text[begin:end], n)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = np.unpackbits(allowed.value)
+        counts: dict[int, int] = {}
+        runs: dict[int, tuple[str, bytes, int]] = {}
         for batch in batches:
             for names, pieces in _slices(batch):
-                text = pieces.data.tobytes()
-                codes, sizes = np.unique(pieces.language, return_counts=True)
-                yield _counted(names, codes, [b""] * len(codes), 0, sizes)
-                passes = np.zeros(0, bool)
-                for n in range(1, longest + 1):
-                    starts = pieces.runs(n)
-                    if n > 1:  # both runs of one word less must have passed
-                        starts = starts[passes[starts] & passes[starts + 1]]
-                    hashes = pieces.hashes(starts, n)
-                    if n <= BINNED:
-                        good = bins[_bins(hashes, n)] > 0
-                        starts, hashes = starts[good], hashes[good]
-                    passes = np.zeros(len(pieces.piece) + 1, bool)
-                    passes[starts] = True
-                    if not len(starts):
-                        break
-                    _, first, counts = np.unique(hashes, return_index=True, return_counts=True)
-                    first = starts[first]
-                    begins, ends = pieces.starts[first].tolist(), pieces.ends[first + n - 1].tolist()
-                    phrases = [text[b:e] for b, e in zip(begins, ends)]
-                    yield _counted(names, pieces.language[first], phrases, n, counts)
+                for key, n, run in found(names, pieces, bins):
+                    if key in counts:
+                        counts[key] += n
+                    else:
+                        counts[key], runs[key] = n, run
+                if len(counts) > HELD:
+                    yield _counted(counts, runs)
+                    counts, runs = {}, {}
+        if counts:
+            yield _counted(counts, runs)
 
     return count
 

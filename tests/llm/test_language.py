@@ -10,6 +10,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from panel_analytics.llm import collocations, conversation_repair, spelling, text_scores
 from tests.llm import plain
@@ -62,6 +63,12 @@ def test_collocations_equal_plain_counts(spark):
     assert collocations.mine_collocations(documents.limit(0)).count() == 0
 
 
+def test_collocation_scores_of_huge_counts_are_exact(spark):
+    a, left, right, total = 10**15 - 1, 10**15 + 7, 10**15 + 3, 10**16 - 1
+    row = spark.range(1).select(collocations._score(*(F.lit(x) for x in (a, left, right, total))).alias("score")).first()
+    assert row.score == 1000 * a * total // (left * right)
+
+
 def plain_repair(rows):
     """The cheapest edits of one conversation's sorted (turn, role, text) rows, by trying all."""
     seen, turns, faults = set(), [], Counter()
