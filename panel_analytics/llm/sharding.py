@@ -127,12 +127,31 @@ def numbered(rows: DataFrame, within: list[str], order: str, number: str) -> Dat
 def shard_documents(
     documents: DataFrame, shards: int = SHARDS, group: Column | None = None
 ) -> DataFrame:
-    """Gives every row a ``shard`` and a gapless ``slot`` in it.
+    """Gives every row a ``shard`` and a gapless ``slot`` in it, in random order.
 
     Returns ``doc_id``, ``size`` (bytes of the text plus 16), ``text_crc32``,
     ``shard`` and ``slot``. Rows with the same non-null ``group`` are kept
     together as far as equal row counts allow.
     """
+    return _placed(documents, shards, group, F.monotonically_increasing_id()).drop("row")
+
+
+def deal_documents(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """``documents`` with all their columns, and the ``shard`` and ``slot`` of every row.
+
+    Columns of these names are replaced.
+    """
+    whole = stored(
+        documents.select(F.struct(*documents.columns).alias("document"), F.monotonically_increasing_id().alias("row")),
+        "numbered-documents",
+    )
+    placed = _placed(whole.select("document.doc_id", "document.text", "row"), shards, None, F.col("row"))
+    kept = [F.col("document").getField(c).alias(c) for c in documents.columns if c not in ("shard", "slot")]
+    return whole.join(placed.select("row", "shard", "slot"), "row").select(*kept, "shard", "slot")
+
+
+def _placed(documents: DataFrame, shards: int, group: Column | None, number: Column) -> DataFrame:
+    """The digest, shard and slot of every row, with its ``number`` as ``row``."""
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = stored(
         documents.select(
@@ -140,7 +159,7 @@ def shard_documents(
             (F.octet_length(text) + 16).cast("long").alias("size"),
             F.crc32(text).alias("text_crc32"),
             (F.xxhash64(text, F.crc32(text)) if group is None else group).alias("group"),
-            F.monotonically_increasing_id().alias("row"),
+            number.alias("row"),
         ),
         "shard-rows",
     )
@@ -173,28 +192,23 @@ def shard_documents(
     held = _counts(labelled, "label", shards)
     placed = numbered(labelled, ["label"], "order", "place")
     stays = F.col("place") < _by_shard(quotas, "label")
-    result = ["doc_id", "size", "text_crc32", "shard", "slot"]
+    result = ["row", "doc_id", "size", "text_crc32", "shard"]
     if all(h <= q for h, q in zip(held, quotas)):
-        return placed.withColumnsRenamed({"label": "shard", "place": "slot"}).select(*result)
-
-    placed = stored(placed, "shard-places")
-    room = [max(0, q - h) for h, q in zip(held, quotas)]
-    upto = list(accumulate(room))
-    target = F.size(F.filter(F.array(*map(F.lit, upto)), lambda end: end <= F.col("nth")))
-    moved = (
-        numbered(placed.where(~stays).withColumn("mixed", _share("row", 3)), [], "mixed", "nth")
-        .withColumn("shard", target)
-        .withColumn(
-            "slot",
-            F.col("nth") - _by_shard([u - r for u, r in zip(upto, room)], "shard") + _by_shard(held, "shard"),
+        dealt = placed.withColumnRenamed("label", "shard").select(*result)
+    else:
+        placed = stored(placed, "shard-places")
+        upto = list(accumulate(max(0, q - h) for h, q in zip(held, quotas)))
+        target = F.size(F.filter(F.array(*map(F.lit, upto)), lambda end: end <= F.col("nth")))
+        moved = numbered(placed.where(~stays).withColumn("mixed", _share("row", 3)), [], "mixed", "nth")
+        dealt = (
+            placed.where(stays)
+            .withColumnRenamed("label", "shard")
+            .select(*result)
+            .unionByName(moved.withColumn("shard", target).select(*result))
         )
-    )
-    return (
-        placed.where(stays)
-        .withColumnsRenamed({"label": "shard", "place": "slot"})
-        .select(*result)
-        .unionByName(moved.select(*result))
-    )
+    # Groups were placed first; a shard is read in another order.
+    dealt = stored(dealt.withColumn("mixed", _share("row", 4)), "dealt-rows")
+    return numbered(dealt, ["shard"], "mixed", "slot").select(*result, "slot")
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -189,6 +189,12 @@ def fit(texts: list[np.ndarray], labels: np.ndarray) -> Model:
     return model
 
 
+#: Documents of each label below which a model scores texts but rejects none.
+ENOUGH = 30
+#: A threshold that no score reaches.
+NEVER = 2.0
+
+
 def _best_cut(counts: pd.DataFrame) -> float | None:
     """The log-odds above which the best F1 is left, in the middle of the gap between scores.
 
@@ -253,6 +259,9 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Mode
         return None
     model = fit([np.frombuffer(b, np.uint16).reshape(-1, 2) for b in rows["buckets"]], marks)
     last = F.when(F.col("toxic") == 1, int(rows["turn"][marks].max())).otherwise(int(rows["turn"][~marks].max()))
+    if min(marks.sum(), (~marks).sum()) < ENOUGH:
+        model.thresholds[None] = NEVER
+        return model
     return calibrate(model, documents, marked.select("doc_id", "toxic", (F.col("aside") | (F.col("turn") > last)).alias("unseen")))
 
 

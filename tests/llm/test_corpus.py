@@ -28,6 +28,29 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sharding.shard_documents(plain.table(spark, ["x"]).limit(0), 7).count() == 0
 
 
+def test_dealt_documents_keep_their_columns_and_lie_in_random_order(spark):
+    texts = [f"text {i}" for i in range(300)] + ["copy"] * 40 + [f"pair {i // 2}" for i in range(260)] + [None]
+    documents = plain.table(spark, texts).withColumn("slot", F.lit("old")).withColumn("row", F.lit(1))
+    dealt = sharding.deal_documents(documents, 5)
+    assert dealt.columns == [c for c in documents.columns if c != "slot"] + ["shard", "slot"]
+    rows = dealt.collect()
+    assert sorted((x.doc_id, x.text) for x in rows) == list(enumerate(texts))
+    assert len({(x.shard, x.slot) for x in rows}) == len(rows)
+    # Repeated and single texts are mixed within each shard.
+    repeated = [x.slot for x in rows if x.doc_id >= 300]
+    single = [x.slot for x in rows if x.doc_id < 300]
+    assert abs(np.mean(repeated) - np.mean(single)) < 15
+    assert sharding.deal_documents(documents.limit(0), 5).count() == 0
+
+
+def test_few_labels_reject_nothing(spark):
+    texts = [f"{'nasty' if i % 4 == 0 else 'kind'} words {i}" for i in range(60)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(60)], "doc_id long, toxic int")
+    documents = plain.table(spark, texts)
+    model = toxicity.train(documents, labels)
+    assert model is not None and toxicity.keep_clean(documents, model).count() == 60
+
+
 def test_shards_join_copies_when_every_row_has_one(spark):
     texts = [f"text {i}" for i in range(700)] * 2
     rows = sharding.shard_documents(plain.table(spark, texts), 7).collect()
