@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Deals the documents over shards of equal row counts, copies together."""
-    return sharding.shard_documents(docs)
+    """Deals the documents over shards of equal row counts, copies together, each in random order."""
+    return sharding.deal_documents(docs)
 
 
 STAGES = [
