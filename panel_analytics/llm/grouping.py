@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from panel_analytics.llm.components import components
 from panel_analytics.llm.tables import each_group, stored
@@ -117,18 +117,42 @@ def shared_entries(packed: DataFrame, buckets: int) -> DataFrame:
     )
 
 
-def _all_that_meet(members: DataFrame) -> DataFrame:
-    """All pairs of nodes that meet and are in different groups."""
+def early_features(features: DataFrame, must_follow: Column) -> DataFrame:
+    """The features by which each node meets all that are similar to it.
+
+    ``features`` has ``node``, ``feature`` (each once in a node) and the ``size`` of the
+    node. Ordered from rare to common, the first feature that two similar nodes share
+    comes early in both, as all before it are differences. ``after`` counts the
+    features of the node from there on, and ``must_follow`` says how many there are at
+    least if it is early enough. Nodes with no early feature are similar to none.
+    """
+    shared = features.groupBy("feature").agg(F.count("*").alias("nodes")).where("nodes > 1")
+    common_first = Window.partitionBy("node").orderBy(F.desc("nodes"), "feature")
+    ranked = features.join(shared, "feature").withColumn("after", F.row_number().over(common_first))
+    return ranked.where(F.col("after") >= must_follow).select("feature", "node", "size", "after")
+
+
+def pairs_by_features(members: DataFrame, early: DataFrame, possible: Column) -> DataFrame:
+    """The pairs of different groups that share an early feature.
+
+    ``possible`` compares ``size_a``, ``after_a``, ``size_b`` and ``after_b``.
+    """
+    grouped = early.join(members.select("node", "component").distinct(), "node")
     one, two = (
-        members.select("meeting", F.col("node").alias(c), F.col("component").alias(f"component_{c}")) for c in "ab"
+        grouped.select("feature", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "size", "after")))
+        for side in "ab"
+    )
+    return (
+        one.join(two, "feature")
+        .where((F.col("component_a") < F.col("component_b")) & possible)
+        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
     )
-    return one.join(two, "meeting").where("component_a < component_b").select("a", "b")
 
 
 def group_similar(
     members: DataFrame,
     similar: Callable[[DataFrame], DataFrame],
-    candidates: Callable[[DataFrame], DataFrame] = _all_that_meet,
+    candidates: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """``node`` and ``component`` of the nodes that ``similar`` links to others they meet.
 
@@ -160,7 +184,10 @@ def group_similar(
         )
         left = current.join(open_meetings, "meeting")
         if turn < STAR_ROUNDS:
-            pairs = left.where("component != lead.component").select(F.col("lead.node").alias("a"), F.col("node").alias("b"))
+            # With the one that it meets most often.
+            others = left.where("component != lead.component").groupBy(F.col("lead.node").alias("a"), F.col("node").alias("b"))
+            often = F.max_by("a", F.struct("meetings", "a")).alias("a")
+            pairs = others.agg(F.count("*").alias("meetings")).groupBy("b").agg(often)
         else:
             pairs = candidates(stored(left.drop("lead"), "open-meetings"))
         found = stored(similar(pairs.distinct()), "similar-pairs")

@@ -9,6 +9,11 @@ where no more than ``EDITS`` edits can have moved them. Lines that meet there ar
 verified by a bit-parallel edit distance within the band of ``EDITS`` diagonals
 either side, many pairs at a time.
 
+A segment can be a phrase that many lines share. A line is therefore compared with
+a few others first. What is still in different groups then must also share a rare
+run of ``GRAM`` bytes: an edit changes ``GRAM`` runs at most, so the rarest run that
+two similar lines share is among the first ``EDITS`` * ``GRAM`` + 1 of both.
+
 Lines of fewer than ``LEAST_BYTES`` bytes are only removed as exact copies, blank
 ones never. Null and empty texts have no lines to remove. Rows without a doc_id
 keep all their lines and remove none elsewhere.
@@ -22,12 +27,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from panel_analytics.llm.grouping import BUCKET_ENTRIES, PACKED, group_similar, packed_entries, shared_entries
+from panel_analytics.llm.grouping import (
+    BUCKET_ENTRIES,
+    PACKED,
+    early_features,
+    group_similar,
+    packed_entries,
+    pairs_by_features,
+    shared_entries,
+)
 from panel_analytics.llm.tables import keyed_texts, read_corpus, small_side, stored
 from panel_analytics.llm.words import mix, range_hashes, text_slices
 
 EDITS = 2
 LEAST_BYTES = 24
+GRAM = 4
 NEWLINE = 10
 COMPACT_EVERY = 16
 
@@ -109,6 +123,31 @@ def _texts_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             )
 
 
+def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All runs of ``GRAM`` bytes of each line; repeated ones are numbered and so differ."""
+    for batch in batches:
+        for row, end, data, offsets in text_slices(batch.column("bytes")):
+            starts = np.arange(max(0, len(data) - GRAM + 1))
+            line = np.searchsorted(offsets, starts, "right") - 1
+            inside = starts + GRAM <= offsets[line + 1]
+            starts, line = starts[inside], line[inside]
+            grams = range_hashes(data, starts, starts + GRAM)
+            order = np.lexsort((grams, line))
+            grams, line = grams[order], line[order]
+            fresh = np.ones(len(grams), bool)
+            fresh[1:] = (grams[1:] != grams[:-1]) | (line[1:] != line[:-1])
+            first = np.maximum.accumulate(np.where(fresh, np.arange(len(grams)), 0))
+            grams = mix(grams + (np.arange(len(grams)) - first).astype(np.uint64))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("node").take(pa.array(row + line)),
+                    pa.array(np.bincount(line, minlength=end - row)[line]),
+                    pa.array(grams.view(np.int64)),
+                ],
+                ["node", "size", "feature"],
+            )
+
+
 def within_edits(one: list[bytes], two: list[bytes], edits: int = EDITS) -> np.ndarray:
     """For each pair of byte strings, whether at most ``edits`` edits turn one into the other.
 
@@ -192,7 +231,13 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
         one, two = (contents.select(F.col("node").alias(c), F.col("bytes").alias(f"bytes_{c}")) for c in "ab")
         return pairs.join(one, "a").join(two, "b").mapInArrow(_verify, "a long, b long")
 
-    groups = group_similar(members, similar)
+    def may_be_similar(left: DataFrame) -> DataFrame:
+        lines = contents.join(left.select("node").distinct(), "node").select("node", "bytes")
+        grams = lines.mapInArrow(_grams, "node long, size long, feature long")
+        early = early_features(grams, F.col("size") - EDITS * GRAM)
+        return pairs_by_features(left, early, F.abs(F.col("size_a") - F.col("size_b")) <= EDITS)
+
+    groups = group_similar(members, similar, may_be_similar)
     grouped = lines.join(groups, "node", "left").select(
         "doc_id", "text_key", "line", F.coalesce("component", "node").alias("line_group")
     )

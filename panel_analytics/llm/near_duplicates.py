@@ -34,9 +34,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
-
-from panel_analytics.llm.grouping import BUCKET_ENTRIES, PACKED, group_similar, packed_entries, shared_entries
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from panel_analytics.llm.grouping import (
+    BUCKET_ENTRIES,
+    PACKED,
+    early_features,
+    group_similar,
+    packed_entries,
+    pairs_by_features,
+    shared_entries,
+)
 from panel_analytics.llm.tables import keyed_texts, read_corpus, small_side, stored, without
 from panel_analytics.llm.words import Words, mix, range_hashes, word_slices
 
@@ -45,6 +53,8 @@ SIMILAR = 75
 TINY = 24
 WIDE = 128
 SPARE = 1.6
+#: Bytes of text whose shingles a task works on at a time.
+SLICE_BYTES = 1 << 19
 
 
 def shingle_sets(words: Words) -> list[np.ndarray]:
@@ -70,7 +80,7 @@ def _set_keys(sets: list[np.ndarray]) -> np.ndarray:
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, end, words in word_slices(batch.column("text"), lower=True):
+        for row, end, words in word_slices(batch.column("text"), lower=True, limit=SLICE_BYTES):
             sets = shingle_sets(words)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -134,7 +144,7 @@ def _index(buckets: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, words in word_slices(batch.column("text"), lower=True):
+            for _, _, words in word_slices(batch.column("text"), lower=True, limit=SLICE_BYTES):
                 sets = shingle_sets(words)
                 nodes, chosen = np.unique(_set_keys(sets), return_index=True)
                 chosen, nodes = chosen[nodes != 0], nodes[nodes != 0]
@@ -149,7 +159,7 @@ def _index(buckets: int):
 
 def _sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, end, words in word_slices(batch.column("text"), lower=True):
+        for row, end, words in word_slices(batch.column("text"), lower=True, limit=SLICE_BYTES):
             sets = shingle_sets(words)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -169,33 +179,15 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _early_shingles(sets: DataFrame) -> DataFrame:
-    """The shingles by which each set meets all that are linked with it.
-
-    ``after`` counts the shingles of the set that are as common or more so, itself
-    included: the most that the set can share with one whose rarest shared shingle
-    this is. Sets that have none are linked with nothing.
-    """
-    every = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    shared = every.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
-    common_first = Window.partitionBy("node").orderBy(F.desc("sets"), "shingle")
-    ranked = every.join(shared, "shingle").withColumn("after", F.row_number().over(common_first))
-    return ranked.where(F.col("after") * 100 >= F.col("size") * SIMILAR).select("shingle", "node", "size", "after")
+    """The shingles by which each set meets all that are linked with it."""
+    every = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("feature"))
+    return early_features(every, F.col("size") * SIMILAR / 100)
 
 
 def _may_be_linked(members: DataFrame, early: DataFrame) -> DataFrame:
     """The pairs of different groups that can share enough shingles, by their rarest shared one."""
-    grouped = early.join(members.select("node", "component").distinct(), "node")
-    one, two = (
-        grouped.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "size", "after")))
-        for side in "ab"
-    )
     most = F.least("after_a", "after_b") * (100 + SIMILAR)
-    enough = most >= (F.col("size_a") + F.col("size_b")) * SIMILAR
-    return (
-        one.join(two, "shingle")
-        .where((F.col("component_a") < F.col("component_b")) & enough)
-        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
-    )
+    return pairs_by_features(members, early, most >= (F.col("size_a") + F.col("size_b")) * SIMILAR)
 
 
 def _components(documents: DataFrame) -> DataFrame:
@@ -255,12 +247,14 @@ def keep_one_copy(documents: DataFrame) -> DataFrame:
     copies = rows.join(first, "component").groupBy("doc_id", "text_key", (place == F.col("first")).alias("stays"))
     copies = stored(copies.agg(F.count("*").alias("rows")).where("rows > 1 or not stays"), "surplus-copies")
     kept = without(documents, copies)
-    repeated = copies.where("stays").select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
+    repeated = copies.where("stays").select("doc_id", "text_key")
     if repeated.isEmpty():
         return kept
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("key"))
-    again = documents.join(small_side(repeated), same).dropDuplicates(["id", "key"])
-    return kept.unionByName(again.select(*documents.columns))
+    # Whole rows in one column, so that no name of theirs can clash.
+    rows = documents.select(F.struct(*documents.columns).alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.xxhash64("row.text") == F.col("text_key"))
+    again = rows.join(small_side(repeated), same).dropDuplicates(["doc_id", "text_key"])
+    return kept.unionByName(again.select("row.*"))
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

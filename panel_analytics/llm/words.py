@@ -120,10 +120,10 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[in
 
 
 def word_slices(
-    column: pa.Array, lower: bool = False, letters: bool = False
+    column: pa.Array, lower: bool = False, letters: bool = False, limit: int = SLICE_BYTES
 ) -> Iterator[tuple[int, int, Words]]:
     """The words of each slice of a text column, with its first and end row."""
-    for row, end, data, offsets in text_slices(column):
+    for row, end, data, offsets in text_slices(column, limit):
         yield row, end, split(data, offsets, lower, letters)
 
 

@@ -40,7 +40,7 @@ def test_one_copy_stays_without_or_with_shared_ids(spark):
     a, b, c, d = (plain.prose(r, 60, 5000) for _ in range(4))
     texts = [(None, a), (None, a), (None, a + " more"), (5, b), (5, b), (5, b + " more"), (9, b), (None, b)]
     texts += [(7, c), (None, c), (None, d), (None, None), (None, None), (1, "")]
-    documents = plain.table(spark, texts)
+    documents = plain.table(spark, texts).withColumnsRenamed({"node": "id", "bin": "text_key"})
     kept = near_duplicates.keep_one_copy(documents)
     assert kept.columns == documents.columns
     got = sorted((x.text or "", x.doc_id or 0) for x in kept.collect())
