@@ -23,6 +23,8 @@ from panel_analytics.llm.words import range_hashes
 #: Rounds that compare each node with one other, before all that are left are compared.
 STAR_ROUNDS = 2
 LONER_ROUNDS = 2
+#: Nodes of a meeting up to which all its pairs are compared, so at most half as many for each node.
+SMALL = 8
 MOST_PARTITIONS = 10_000
 BUCKET_ENTRIES = 1_000_000
 COLUMNS = {"keys": np.uint32, "nodes": np.uint64, "bands": np.uint8, "spares": np.uint16}
@@ -149,20 +151,30 @@ def pairs_by_features(members: DataFrame, early: DataFrame, possible: Column) ->
     )
 
 
+def _all_pairs(members: DataFrame) -> DataFrame:
+    """All pairs of nodes that meet and are in different groups."""
+    one, two = (
+        members.select("meeting", F.col("node").alias(c), F.col("component").alias(f"component_{c}")) for c in "ab"
+    )
+    return one.join(two, "meeting").where("component_a < component_b").select("a", "b")
+
+
 def group_similar(
     members: DataFrame,
     similar: Callable[[DataFrame], DataFrame],
     candidates: Callable[[DataFrame], DataFrame],
+    small: int = SMALL,
 ) -> DataFrame:
     """``node`` and ``component`` of the nodes that ``similar`` links to others they meet.
 
     ``similar`` returns those of the pairs ``a``, ``b`` that are similar. A few
     rounds compare each node with one other of its meeting, at first with the one
-    that has most in common with all, which most others are edited copies of. Then
-    ``candidates`` lists every pair that may still join two groups. It is given
-    those of ``members`` that meet nodes of other groups, with their ``component``.
+    that has most in common with all, which most others are edited copies of. Then all
+    pairs of meetings of up to ``small`` nodes that may still join two groups are
+    compared. For larger ones ``candidates`` lists such pairs. It is given those of their ``members`` that
+    meet nodes of other groups, with their ``component``.
     """
-    met = members.groupBy("meeting").agg(F.count("*").alias("size"))
+    met = stored(members.groupBy("meeting").agg(F.count("*").alias("size")), "meeting-sizes")
     common = members.join(met, "meeting").groupBy("node").agg(F.sum(F.col("times") * F.col("size")).alias("common"))
     members = stored(members.join(common, "node").select("meeting", "node", "common"), "ranked-meetings")
     links = groups = None
@@ -189,7 +201,12 @@ def group_similar(
             often = F.max_by("a", F.struct("meetings", "a")).alias("a")
             pairs = others.agg(F.count("*").alias("meetings")).groupBy("b").agg(often)
         else:
-            pairs = candidates(stored(left.drop("lead"), "open-meetings"))
+            left = stored(left.drop("lead"), "open-meetings")
+            few = met.where(F.col("size") <= small).select("meeting")
+            large = left.join(few, "meeting", "left_anti")
+            pairs = _all_pairs(left.join(few, "meeting"))
+            if not large.isEmpty():
+                pairs = pairs.unionByName(candidates(large))
         found = stored(similar(pairs.distinct()), "similar-pairs")
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)

@@ -218,7 +218,10 @@ def _components(documents: DataFrame) -> DataFrame:
     )
     early = stored(_early_shingles(sets), "early-shingles")
     members = members.join(early.select("node").distinct(), "node", "left_semi")
-    groups = group_similar(members, lambda pairs: _linked(pairs, sets), lambda left: _may_be_linked(left, early))
+    # Comparing sets costs more than listing pairs by their shingles, so all meetings count as large.
+    groups = group_similar(
+        members, lambda pairs: _linked(pairs, sets), lambda left: _may_be_linked(left, early), small=1
+    )
     nodes = profiles.where("node != 0").groupBy("node").agg(F.min("doc_id").alias("least"))
     grouped = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
