@@ -59,8 +59,8 @@ def cohort_activity(clean: DataFrame) -> DataFrame:
     """Every clean line tagged with its cohort month, its own month and its period.
 
     The per-customer first purchase comes from a map-side combined aggregate and
-    is joined back on customer_id with a skew-aware join: customers holding a
-    very large share of all lines are salted over several tasks.
+    is joined back on customer_id. Adaptive execution splits the partition of a
+    customer that holds a large share of all lines.
     """
     cohorts = assign_cohorts(clean).select("customer_id", "cohort_year", "cohort_month")
     lines = clean.select("customer_id", "invoice_date", *DUPLICATE_KEY)
