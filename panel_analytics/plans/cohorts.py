@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from panel_analytics.functions import month_index, month_start, ratio
 from panel_analytics.operators import pivot_count, pivot_sum
-from panel_analytics.plans.retail import DUPLICATE_KEY, revenue
+from panel_analytics.plans.retail import CLEAN_LINES_SQL, DUPLICATE_KEY, revenue
 
 PERIODS = list(range(1, 14))
 
@@ -107,6 +107,83 @@ def revenue_matrix(clean: DataFrame, periods: Sequence[int] = PERIODS) -> DataFr
     return pivot_sum(months, ["cohort_date"], "cohort_index", periods, "revenue")
 
 
+def lifetime_value(clean: DataFrame) -> DataFrame:
+    """Cumulative revenue per starting customer for each monthly cohort and observed period.
+
+    Every cohort has a row for each month from its own to the latest one in the
+    data, with or without purchases. Undated lines are left out.
+    """
+    months = customer_months(
+        clean.where(F.col("invoice_date").isNotNull()), F.sum(revenue()).alias("revenue")
+    )
+    cells = months.groupBy("cohort_date", "order_month").agg(
+        F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("customers")
+    )
+    latest = months.agg(F.max("order_month")).scalar()
+    grid = (
+        cells.where(F.col("order_month") == F.col("cohort_date"))
+        .select(
+            "cohort_date",
+            F.col("customers").alias("starting_customers"),
+            F.explode(F.sequence("cohort_date", latest, F.expr("INTERVAL 1 MONTH"))).alias("order_month"),
+        )
+    )
+    so_far = Window.partitionBy("cohort_date").orderBy("order_month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    return (
+        grid.join(cells.drop("customers"), ["cohort_date", "order_month"], "left")
+        .withColumn("revenue", F.coalesce("revenue", F.lit(0.0)))
+        .withColumn("cumulative_revenue", F.sum("revenue").over(so_far))
+        .select(
+            "cohort_date",
+            month_index("cohort_date", "order_month").alias("period"),
+            "starting_customers",
+            "revenue",
+            "cumulative_revenue",
+            (F.col("cumulative_revenue") / F.col("starting_customers")).alias("lifetime_value"),
+        )
+    )
+
+
+def return_curve(clean: DataFrame) -> DataFrame:
+    """The share of customers who have bought again by each day after their first purchase.
+
+    Customers who haven't come back yet count as long as they could be watched, up
+    to the latest day in the data (a Kaplan-Meier estimate). Several purchases on the
+    first day are no return. One row per number of days after which someone returned.
+    """
+    days = (
+        clean.where(F.col("invoice_date").isNotNull())
+        .select("customer_id", F.col("invoice_date").cast("date").alias("day"))
+        .distinct()
+    )
+    in_order = Window.partitionBy("customer_id").orderBy("day")
+    first_two = (
+        days.withColumn("visit", F.row_number().over(in_order))
+        .where(F.col("visit") <= 2)
+        .groupBy("customer_id")
+        .agg(F.min("day").alias("first"), F.max(F.when(F.col("visit") == 2, F.col("day"))).alias("second"))
+    )
+    end = F.coalesce("second", days.agg(F.max("day")).scalar())
+    waits = first_two.groupBy(F.date_diff(end, "first").cast("long").alias("days")).agg(
+        F.count(F.lit(1)).alias("customers"), F.count("second").alias("returned")
+    )
+    # One row per number of days, so these windows are as long as the calendar at most.
+    longer = Window.orderBy(F.desc("days"))
+    shorter = Window.orderBy("days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        waits.withColumn("at_risk", F.sum("customers").over(longer))
+        .where(F.col("returned") > 0)
+        .select(
+            "days",
+            "at_risk",
+            "returned",
+            (1 - F.product(1 - F.col("returned") / F.col("at_risk")).over(shorter)).alias("return_share"),
+        )
+    )
+
+
 def retention_by_country(clean: DataFrame, periods: Sequence[int] = PERIODS) -> DataFrame:
     """The retention matrix split by each customer's country (its smallest country value)."""
     months = customer_months(clean, F.min("country").alias("country_in_month"))
@@ -431,3 +508,52 @@ SELECT s.month,
 FROM span s LEFT JOIN statuses t ON t.month = s.month
 GROUP BY s.month
 """
+
+# DuckDB statement of the lifetime value per cohort and period.
+LIFETIME_VALUE_SQL = "WITH clean AS (" + CLEAN_LINES_SQL + """),
+dated AS (
+  SELECT customer_id, CAST(date_trunc('month', invoice_date) AS DATE) AS month,
+         quantity * unit_price AS revenue
+  FROM clean WHERE invoice_date IS NOT NULL
+), starts AS (
+  SELECT customer_id, min(month) AS cohort_date FROM dated GROUP BY customer_id
+), sizes AS (
+  SELECT cohort_date, count(*) AS starting_customers FROM starts GROUP BY cohort_date
+), grid AS (
+  SELECT cohort_date, starting_customers, CAST(unnest(generate_series(
+           cohort_date, (SELECT max(month) FROM dated), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM sizes
+), sums AS (
+  SELECT cohort_date, month, sum(revenue) AS revenue
+  FROM dated JOIN starts USING (customer_id) GROUP BY cohort_date, month
+), filled AS (
+  SELECT cohort_date, month, starting_customers, coalesce(revenue, 0.0) AS revenue
+  FROM grid LEFT JOIN sums USING (cohort_date, month)
+)
+SELECT cohort_date, date_diff('month', cohort_date, month) + 1 AS period, starting_customers, revenue,
+       sum(revenue) OVER w AS cumulative_revenue,
+       sum(revenue) OVER w / starting_customers AS lifetime_value
+FROM filled WINDOW w AS (PARTITION BY cohort_date ORDER BY month)
+"""
+
+# DuckDB statement of the return curve: each row asks all customers again.
+RETURN_CURVE_SQL = "WITH clean AS (" + CLEAN_LINES_SQL + """),
+visits AS (
+  SELECT DISTINCT customer_id, CAST(invoice_date AS DATE) AS day FROM clean WHERE invoice_date IS NOT NULL
+), firsts AS (
+  SELECT customer_id, min(day) AS first FROM visits GROUP BY customer_id
+), seconds AS (
+  SELECT customer_id, first, min(day) FILTER (WHERE day > first) AS second
+  FROM firsts JOIN visits USING (customer_id) GROUP BY customer_id, first
+), waits AS (
+  SELECT second IS NOT NULL AS came_back,
+         coalesce(second, (SELECT max(day) FROM visits)) - first AS days
+  FROM seconds
+), steps AS (
+  SELECT w.days, (SELECT count(*) FROM waits o WHERE o.days >= w.days) AS at_risk, count(*) AS returned
+  FROM waits w WHERE came_back GROUP BY w.days
+)
+SELECT days, at_risk, returned,
+       1 - product(1 - returned / at_risk) OVER (ORDER BY days) AS return_share
+FROM steps
+"""

@@ -9,9 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panel_analytics.plans import cohorts, customers, epidemic, jobs, retail, vaccination
+from panel_analytics.plans import (
+    cohorts,
+    customers,
+    demand,
+    epidemic,
+    jobs,
+    recommendations,
+    retail,
+    vaccination,
+)
 from panel_analytics.session import stable_path
-from panel_analytics.sources.sinks import publish_files
+from panel_analytics.sources.sinks import publish_files, write_table
 from panel_analytics.sources.tables import (
     case_reports,
     invoice_lines,
@@ -460,3 +469,40 @@ def approx_rolling_active_customers(spark: SparkSession, base_dir: str) -> DataF
 def retail_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Days on which a stock code's lowest daily clean price changed, with old and new price."""
     return retail.price_history(_facts(spark, base_dir))
+
+
+def retail_customer_lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cumulative revenue per starting customer of each monthly cohort, for every observed period."""
+    return cohorts.lifetime_value(_facts(spark, base_dir))
+
+
+def retail_return_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The share of customers who have bought again by each day after their first purchase."""
+    return cohorts.return_curve(_who_when(spark, base_dir))
+
+
+def retail_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten products each customer hasn't bought that go best with those they have."""
+    return recommendations.recommendations(
+        _who_when(spark, base_dir), stable_path(spark, "retail_recommendations")
+    )
+
+
+def retail_stock_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units of each product that will suffice in each coming week, and a test on past weeks."""
+    sales = write_table(
+        demand.weekly_units(_who_when(spark, base_dir)), stable_path(spark, "retail_stock_forecast")
+    )
+    return demand.stock_forecast(sales)
+
+
+def epi_daily_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cumulative and new cases and deaths for every location and calendar day, repaired and filled."""
+    return epidemic.daily_series(case_reports(spark, base_dir))
+
+
+def epi_fatality_by_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cases, deaths and their ratio by the vaccine doses per person known on each day."""
+    return vaccination.fatality_by_coverage(
+        case_reports(spark, base_dir), vaccination_reports(spark, base_dir)
+    )

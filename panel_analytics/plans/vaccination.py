@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panel_analytics.functions import contains_text, dose_text_form, fold_text, parse_doses, ratio
 from panel_analytics.operators import keep_largest, running_sum
-from panel_analytics.plans.epidemic import DEFAULT_PLACE, countries
+from panel_analytics.plans.epidemic import DEFAULT_PLACE, REPORT_DEDUP_SQL, countries, report_dedup
 from panel_analytics.schemas import STAGING_COLUMNS_DDL
 from panel_analytics.sources.sinks import append, create_table, drop_table, publish_view
 
@@ -101,6 +101,49 @@ def vaccination_peak_percentage(cases: DataFrame, vacc: DataFrame) -> DataFrame:
     )
 
 
+def fatality_by_coverage(cases: DataFrame, vacc: DataFrame) -> DataFrame:
+    """Cases, deaths and their ratio by the doses per person known on the day of the report.
+
+    Each country day takes the newest reported dose total of its location up to that
+    day, 0 before the first. ``band`` counts full tens of doses per 100 people. Both
+    tables first come down to one row per location and day, so the series that the
+    totals are carried along are short.
+    """
+    case_days = (
+        countries(report_dedup(cases))
+        .where(F.col("population") > 0)
+        .select("location", "date", "population", "new_cases", "new_deaths")
+    )
+    totals = (
+        vacc.where(F.col("total_vaccinations").isNotNull())
+        .groupBy("location", "date")
+        .agg(F.max("total_vaccinations").alias("doses"))
+    )
+    # Rows of the same date are peers, so a day also sees its own total.
+    up_to_day = Window.partitionBy("location").orderBy("date").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    known = (
+        case_days.unionByName(totals, allowMissingColumns=True)
+        .withColumn("doses", F.coalesce(F.last("doses", ignorenulls=True).over(up_to_day), F.lit(0)))
+        .where(F.col("population").isNotNull())
+    )
+    band = F.expr("(doses * 10 - pmod(doses * 10, population)) div population")
+    per_location = known.groupBy(band.alias("band"), "location").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("new_cases").alias("cases"),
+        F.sum("new_deaths").alias("deaths"),
+    )
+    return per_location.groupBy("band").agg(
+        F.count(F.lit(1)).alias("locations"),
+        F.sum("days").alias("case_days"),
+        F.sum("cases").alias("new_cases"),
+        F.sum("deaths").alias("new_deaths"),
+    ).withColumn(
+        "death_percentage", F.when(F.col("new_cases") > 0, ratio("new_deaths", "new_cases"))
+    )
+
+
 def stage_vaccinations(
     spark: SparkSession,
     cases: DataFrame,
@@ -381,3 +424,22 @@ SELECT location, max(population) AS population,
        max(total_vaccination_percentage) AS highest_vaccination_percentage
 FROM ({vaccination_percentage_sql('')}) AS p GROUP BY location
 """
+
+# DuckDB statement of fatality by dose coverage.
+FATALITY_BY_COVERAGE_SQL = "WITH reports AS (" + REPORT_DEDUP_SQL + """),
+case_days AS (
+  SELECT * FROM reports WHERE continent IS NOT NULL AND population > 0
+), totals AS (
+  SELECT location, date, max(total_vaccinations) AS doses
+  FROM vaccination_reports WHERE total_vaccinations IS NOT NULL GROUP BY location, date
+), known AS (
+  SELECT c.*, coalesce(t.doses, 0) AS doses
+  FROM case_days c ASOF LEFT JOIN totals t ON c.location = t.location AND c.date >= t.date
+)
+SELECT CAST(floor(10.0 * doses / population) AS BIGINT) AS band,
+       count(DISTINCT location) AS locations, count(*) AS case_days,
+       CAST(sum(new_cases) AS BIGINT) AS new_cases, CAST(sum(new_deaths) AS BIGINT) AS new_deaths,
+       CASE WHEN sum(new_cases) > 0
+            THEN CAST(sum(new_deaths) AS DOUBLE) / sum(new_cases) * 100 END AS death_percentage
+FROM known GROUP BY band
+"""
