@@ -19,8 +19,8 @@ HORIZON = 4
 TRIALS = 6
 #: Earlier weeks to look at; the first choice, all of them, is kept unless another
 #: would have cost at least this share less.
-LOOKBACKS = (1 << 20, 52, 26, 13)
-WORTH_CHANGING = 0.02
+LOOKBACKS = (1 << 20, 52, 26)
+WORTH_CHANGING = 0.03
 
 #: A Monday; weeks are counted from it.
 MONDAY = "1970-01-05"
@@ -38,16 +38,16 @@ def weekly_units(clean: DataFrame) -> DataFrame:
     )
 
 
-def units_needed(first: int, origin: int, lookback: int) -> Column:
+def units_needed(first: int, origin: Column, lookback: int) -> Column:
     """The smallest number that sufficed in nine of ten weeks before ``origin``, from ``first`` on."""
-    since = max(first, origin - lookback)
-    short = max(0, origin - since) * (10 - SUFFICES) // 10
+    since = F.greatest(F.lit(first), origin - lookback)
+    short = F.greatest(F.lit(0), F.floor((origin - since) * (10 - SUFFICES) / 10)).cast("int")
     seen = F.filter("sales", lambda s: (s["week"] >= since) & (s["week"] < origin))
     largest = F.sort_array(F.transform(seen, lambda s: s["units"]), asc=False)
-    return F.coalesce(F.get(largest, F.lit(short)), F.lit(0)).cast("double")
+    return F.coalesce(F.get(largest, short), F.lit(0)).cast("double")
 
 
-def units_in(week: int) -> Column:
+def units_in(week: Column) -> Column:
     sold = F.filter("sales", lambda s: s["week"] == week)
     return F.coalesce(F.get(sold, F.lit(0))["units"], F.lit(0))
 
@@ -60,23 +60,24 @@ def loss(units: Column, needed: Column) -> Column:
 
 def best_lookback(sales: DataFrame, first: int, origins: list[int]) -> dict[int, int]:
     """For each origin the lookback that forecast the weeks before it best."""
-    tried = sorted({o - HORIZON * t for o in origins for t in range(1, TRIALS + 1)})
-    tried = [o for o in tried if o > first]
+    tried = {o - HORIZON * t for o in origins for t in range(1, TRIALS + 1)}
+    tried = sorted(o for o in tried if o > first)
     if not tried:
         return dict.fromkeys(origins, LOOKBACKS[0])
-    forecasts = sales.select(
-        "sales", *[units_needed(first, o, n).alias(f"f{o}_{n}") for o in tried for n in LOOKBACKS]
+    week = F.col("origin")
+    trials = sales.select("sales", F.explode(F.lit(tried)).alias("origin")).select(
+        "origin",
+        F.explode(F.array(*[units_in(week + k) for k in range(HORIZON)])).alias("units"),
+        *[units_needed(first, week, n).alias(f"last_{n}") for n in LOOKBACKS],
     )
-    sums = [
-        F.sum(sum(loss(units_in(o + k), F.col(f"f{o}_{n}")) for k in range(HORIZON))).alias(f"f{o}_{n}")
-        for o in tried
-        for n in LOOKBACKS
-    ]
-    cost = forecasts.agg(*sums).first()
+    sums = trials.groupBy("origin").agg(
+        *[F.sum(loss(F.col("units"), F.col(f"last_{n}"))).alias(f"last_{n}") for n in LOOKBACKS]
+    )
+    costs = sums.collect()
     chosen = {}
     for origin in origins:
-        judged = [o for o in tried if origin - HORIZON * TRIALS <= o < origin]
-        total = {n: sum(cost[f"f{o}_{n}"] for o in judged) for n in LOOKBACKS}
+        judged = [c for c in costs if origin - HORIZON * TRIALS <= c["origin"] < origin]
+        total = {n: sum(c[f"last_{n}"] for c in judged) for n in LOOKBACKS}
         best = min(LOOKBACKS, key=total.get)
         worth = total[best] < total[LOOKBACKS[0]] * (1 - WORTH_CHANGING)
         chosen[origin] = best if worth else LOOKBACKS[0]
@@ -96,11 +97,11 @@ def stock_forecast(sales: DataFrame) -> DataFrame:
         first = current = 0
     past = current - HORIZON
     lookback = best_lookback(sales, first, [past, current])
-    needed = {o: units_needed(first, o, lookback[o]) for o in (past, current)}
+    needed = {o: units_needed(first, F.lit(o), lookback[o]) for o in (past, current)}
     rows = F.array(*[
         F.struct(
             F.date_add(F.lit(MONDAY).cast("date"), 7 * week).alias("week_start"),
-            (units_in(week) if week < current else F.lit(None)).cast("long").alias("units"),
+            (units_in(F.lit(week)) if week < current else F.lit(None)).cast("long").alias("units"),
             F.col("past" if week < current else "coming").alias("units_needed"),
         )
         for week in range(past, current + HORIZON)
