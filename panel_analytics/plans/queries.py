@@ -429,12 +429,12 @@ def epi_cumulative_repair(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_return_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each customer's modelled chance of buying again within three months of their latest
-    active month.
-    """
+    """Each customer's modelled chance of buying in the three months after the latest one."""
     from panel_analytics.plans import model
 
-    return model.customer_return_scores(_facts(spark, base_dir))
+    return model.customer_return_scores(
+        _facts(spark, base_dir), stable_path(spark, "customer_return_model")
+    )
 
 
 def cohort_average_retention(spark: SparkSession, base_dir: str) -> DataFrame:

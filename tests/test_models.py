@@ -2,6 +2,7 @@
 
 import datetime as dt
 import itertools
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -11,8 +12,9 @@ from hypothesis import strategies as st
 from panel_analytics.operators import pool_adjacent_violators
 from panel_analytics.plans import cohorts, epidemic, retail
 from panel_analytics.plans.model import (
-    customer_month_features, fit_return_model, labelled, score,
+    customer_month_features, customer_return_scores, fit_return_model, labelled, score,
 )
+from panel_analytics.session import stable_path
 from panel_analytics.sources.tables import case_reports, invoice_lines
 from tests.fixtures import cases_df
 
@@ -122,10 +124,10 @@ def _auc(labels, scores):
 def test_return_model_is_calibrated_on_held_out_months(spark, data_root):
     clean = retail.clean_facts(invoice_lines(spark, f"{data_root}/sf0.01"))
     feats = customer_month_features(clean).cache()
-    last = feats.agg({"order_month": "max"}).collect()[0][0]
+    last = feats.agg({"month": "max"}).collect()[0][0]
     rows = labelled(feats, last)
     cutoff = dt.date(last.year - 1, last.month, 1)
-    train, test = rows.where(rows.order_month < cutoff), rows.where(rows.order_month >= cutoff)
+    train, test = rows.where(rows.month < cutoff), rows.where(rows.month >= cutoff)
     base_rate = train.agg({"label": "avg"}).collect()[0][0]
     scored = score(fit_return_model(train), test).select("label", "return_probability").toPandas()
     y, p = scored.label.to_numpy(), scored.return_probability.clip(1e-9, 1 - 1e-9).to_numpy()
@@ -148,10 +150,34 @@ def test_return_model_separates_loyal_from_lapsing_customers(spark):
                 when = dt.datetime(2020 + m // 12, m % 12 + 1, 3, 10)
                 rows.append((f"I{c}-{m}", "S1", "mug", 1, when, 2.0, c, "UK"))
     feats = customer_month_features(retail.clean_facts(retail_df(spark, rows))).cache()
-    last = feats.agg({"order_month": "max"}).collect()[0][0]
+    last = feats.agg({"month": "max"}).collect()[0][0]
     rows_ = labelled(feats, last)
     train = rows_.where(rows_.customer_id < 40)
     test = rows_.where(rows_.customer_id >= 40)
     scored = score(fit_return_model(train), test).select("label", "return_probability").toPandas()
     assert _auc(scored.label.tolist(), scored.return_probability.tolist()) > 0.9
     feats.unpersist()
+
+
+def test_everybody_is_scored_for_the_months_to_come(spark):
+    from tests.fixtures import retail_df
+
+    def scores(rows):
+        folder = stable_path(spark, "tests", f"returns-{uuid.uuid4().hex}")
+        return {r.customer_id: r for r in customer_return_scores(retail_df(spark, rows), folder).collect()}
+
+    # Invented history: customer 0 never stops buying, the others stop after a month each.
+    def line(c, m):
+        return (f"I{c}-{m}", "S1", "mug", 1, dt.datetime(2020 + m // 12, m % 12 + 1, 3, 10), 2.0, c, "UK")
+
+    rows = [line(0, m) for m in range(20)] + [line(c, c) for c in range(1, 15)]
+    got = scores(rows)
+    assert set(got) == set(range(15))
+    assert {r.tenure_months + r.cohort_date.month + 12 * r.cohort_date.year for r in got.values()} == {
+        8 + 12 * 2021}
+    assert got[3].months_since_purchase == 16 and got[0].months_since_purchase == 0
+    assert got[0].return_probability > max(r.return_probability for c, r in got.items() if c)
+
+    short = scores([line(c, c % 2) for c in range(4)])
+    assert {r.return_probability for r in short.values()} == {None} and len(short) == 4
+    assert scores([]) == {}
