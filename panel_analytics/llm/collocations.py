@@ -4,11 +4,12 @@ Texts are lower-cased (A to Z), cut into pieces at punctuation and line breaks,
 pieces into words. Everything is counted by language; a null language is ``und``.
 A phrase has 2 to ``LONGEST`` words and occurs ``LEAST`` times or more.
 
-Counting needs two passes. The first counts all runs of up to three words into a
-fixed number of bins. A run in a bin with a total below ``LEAST`` can't be frequent,
-nor can any longer run that holds it, so the second pass only counts, by their
-words, the runs that the bins let through. On very large corpora full bins let
-more runs through; that costs shuffle volume and never changes a count.
+Counting needs two passes. The first counts all runs of up to three words into
+bins. A run in a bin with a total below ``LEAST`` can't be frequent, nor can any
+longer run that holds it, so the second pass only counts, by their words, the runs
+that the bins let through. There are more bins for larger corpora, so that rare
+runs don't fill them together. Fuller bins would let more runs through; that costs
+time and shuffle volume and never changes a count.
 
 The counts are then read in two orders. In prefix order, phrases that start with
 the same words lie together, which gives the count of every first part and the
@@ -20,14 +21,14 @@ Null and empty texts have no words. Repeated rows count each time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from panel_analytics.llm.tables import read_corpus, stored
-from panel_analytics.llm.tallies import TALLY, added_up, in_blocks
+from panel_analytics.llm.tallies import TALLY, are_set, in_blocks, reaching
 from panel_analytics.llm.words import range_hashes, text_slices
 
 LONGEST = 5
@@ -35,9 +36,13 @@ LEAST = 100
 TOP = 2000
 #: Runs of up to this many words are counted in bins first.
 BINNED = 3
-BINS = 1 << 22
+#: Least and most bins for each of the two kinds of runs, and bytes of text for each bin.
+BINS = 1 << 22, 1 << 27
+BIN_BYTES = 64
 UNDETERMINED = "und"
 SLICE_BYTES = 1 << 21
+#: Runs that are counted into bins between two cuts at the limit, so that 16 bits suffice.
+STRIDE = 1 << 15
 #: Different runs that a task holds before it hands their counts on.
 HELD = 300_000
 
@@ -84,8 +89,14 @@ class Pieces:
         return range_hashes(self.words, starts, starts + n)
 
 
-def _bins(hashes: np.ndarray, n: int) -> np.ndarray:
-    return (hashes & np.uint64(BINS - 1)).astype(np.int64) + (BINS if n == BINNED else 0)
+def bins_for(n_bytes: int) -> int:
+    """How many bins a corpus of this size needs, a power of two."""
+    least, most = BINS
+    return min(most, max(least, 1 << (n_bytes // BIN_BYTES).bit_length()))
+
+
+def _bins(hashes: np.ndarray, n: int, size: int) -> np.ndarray:
+    return (hashes & np.uint64(size - 1)).astype(np.int64) + (size if n == BINNED else 0)
 
 
 def _language_code(name: str) -> int:
@@ -103,39 +114,66 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[dict[int, str], Pieces]]:
             yield {c: x for x, c in codes.items()}, Pieces(data, offsets, languages[row:end])
 
 
-def _tally(least: int):
+def _tally(least: int, size: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2 * BINS, np.uint32)
+        total = np.zeros(2 * size, np.uint16)
         for batch in batches:
             for _, pieces in _slices(batch):
                 for n in range(1, BINNED + 1):
-                    np.add.at(total, _bins(pieces.hashes(pieces.runs(n), n), n), np.uint32(1))
-        # What reaches the limit in one task is frequent, so its count can stop there.
-        yield from in_blocks(np.minimum(total, least).astype(np.uint8 if least < 256 else np.uint16))
+                    bins = _bins(pieces.hashes(pieces.runs(n), n), n, size)
+                    for at in range(0, len(bins), STRIDE):
+                        some = bins[at : at + STRIDE]
+                        np.add.at(total, some, np.uint16(1))
+                        # What reaches the limit in one task is frequent, so its count can stop there.
+                        total[some] = np.minimum(total[some], least)
+        yield from in_blocks(total.astype(np.uint8) if least < 256 else total)
 
     return count
 
 
-def _counted(counts: dict[int, int], runs: dict[int, tuple[str, bytes, int]]) -> pa.RecordBatch:
-    names, phrases, words = zip(*runs.values())
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array(names, pa.string()),
-            pa.array(phrases, pa.binary()).cast(pa.string()),
-            pa.array(words, pa.int32()),
-            pa.array(counts.values(), pa.int64()),
-        ],
-        ["lang", "phrase", "words", "n"],
-    )
-
-
-def _count_runs(allowed, longest: int):
+class RunCounts:
+    """Counts of different runs by their hashes, in order, with the text of each."""
+
+    def __init__(self) -> None:
+        self.keys, self.counts, self.at = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.runs: list[tuple[str, bytes, int]] = []
+
+    def add(self, keys: np.ndarray, counts: np.ndarray, runs_at: Callable[[np.ndarray], list]) -> None:
+        """Adds different ``keys``; ``runs_at`` gives the runs of those that are new."""
+        order = np.argsort(keys)
+        keys, counts = keys[order], counts[order]
+        at = np.searchsorted(self.keys, keys)
+        held = at < len(self.keys)
+        held[held] = self.keys[at[held]] == keys[held]
+        self.counts[at[held]] += counts[held]
+        new = np.flatnonzero(~held)
+        places = len(self.runs) + np.arange(len(new))
+        self.runs += runs_at(order[new])
+        self.keys = np.insert(self.keys, at[new], keys[new])
+        self.counts = np.insert(self.counts, at[new], counts[new])
+        self.at = np.insert(self.at, at[new], places)
+
+    def rows(self) -> pa.RecordBatch:
+        names, phrases, words = zip(*self.runs)
+        counts = np.empty(len(self.at), np.int64)
+        counts[self.at] = self.counts
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(names, pa.string()),
+                pa.array(phrases, pa.binary()).cast(pa.string()),
+                pa.array(words, pa.int32()),
+                pa.array(counts),
+            ],
+            ["lang", "phrase", "words", "n"],
+        )
+
+
+def _count_runs(allowed, size: int, longest: int):
     """Counts the runs that the bins let through, and all words as a run of none."""
 
-    def found(names: dict[int, str], pieces: Pieces, bins: np.ndarray) -> Iterator[tuple[int, int, tuple]]:
+    def add(held: RunCounts, names: dict[int, str], pieces: Pieces, bins: np.ndarray) -> None:
         codes, sizes = np.unique(pieces.language, return_counts=True)
-        for code, size in zip(codes.tolist(), sizes.tolist()):
-            yield -1 - code, size, (names[code], b"", 0)
+        held.add(codes.astype(np.uint64), sizes, lambda new: [(names[c], b"", 0) for c in codes[new].tolist()])
         text = pieces.data.tobytes()
         passes = np.zeros(0, bool)
         for n in range(1, longest + 1):
@@ -144,32 +182,30 @@ def _count_runs(allowed, longest: int):
                 starts = starts[passes[starts] & passes[starts + 1]]
             hashes = pieces.hashes(starts, n)
             if n <= BINNED:
-                good = bins[_bins(hashes, n)] > 0
+                good = are_set(bins, _bins(hashes, n, size))
                 starts, hashes = starts[good], hashes[good]
             passes = np.zeros(len(pieces.piece) + 1, bool)
             passes[starts] = True
             keys, first, counts = np.unique(hashes, return_index=True, return_counts=True)
             first = starts[first]
-            places = zip(pieces.language[first].tolist(), pieces.starts[first].tolist(), pieces.ends[first + n - 1].tolist())
-            for key, count, (code, begin, end) in zip(keys.tolist(), counts.tolist(), places):
-                yield key, count, (names[code], text[begin:end], n)
+
+            def runs_at(new: np.ndarray) -> list[tuple[str, bytes, int]]:
+                at = first[new]
+                places = zip(pieces.language[at].tolist(), pieces.starts[at].tolist(), pieces.ends[at + n - 1].tolist())
+                return [(names[code], text[begin:end], n) for code, begin, end in places]
+
+            held.add(keys, counts, runs_at)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bins = np.unpackbits(allowed.value)
-        counts: dict[int, int] = {}
-        runs: dict[int, tuple[str, bytes, int]] = {}
+        held = RunCounts()
         for batch in batches:
             for names, pieces in _slices(batch):
-                for key, n, run in found(names, pieces, bins):
-                    if key in counts:
-                        counts[key] += n
-                    else:
-                        counts[key], runs[key] = n, run
-                if len(counts) > HELD:
-                    yield _counted(counts, runs)
-                    counts, runs = {}, {}
-        if counts:
-            yield _counted(counts, runs)
+                add(held, names, pieces, allowed.value)
+                if len(held.runs) > HELD:
+                    yield held.rows()
+                    held = RunCounts()
+        if held.runs:
+            yield held.rows()
 
     return count
 
@@ -180,10 +216,12 @@ def count_phrases(documents: DataFrame, least: int = LEAST, longest: int = LONGE
     The row with no words holds the number of all words of a language.
     """
     texts = documents.select("text", F.coalesce("lang", F.lit(UNDETERMINED)).alias("lang"))
-    kind = np.uint8 if least < 256 else np.uint16
-    totals = added_up(texts.mapInArrow(_tally(min(least, 65535)), TALLY), 2 * BINS, kind)
-    allowed = documents.sparkSession.sparkContext.broadcast(np.packbits(totals >= min(least, 65535)))
-    runs = texts.mapInArrow(_count_runs(allowed, longest), "lang string, phrase string, words int, n long")
+    limit = min(least, STRIDE)
+    size = bins_for(documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    tallies = texts.mapInArrow(_tally(limit, size), TALLY)
+    reached = reaching(tallies, 2 * size, np.uint8 if limit < 256 else np.uint16, limit)
+    allowed = documents.sparkSession.sparkContext.broadcast(reached)
+    runs = texts.mapInArrow(_count_runs(allowed, size, longest), "lang string, phrase string, words int, n long")
     return runs.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(
         (F.col("n") >= least) | (F.col("words") == 0)
     )

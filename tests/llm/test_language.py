@@ -63,6 +63,12 @@ def test_collocations_equal_plain_counts(spark):
     assert collocations.mine_collocations(documents.limit(0)).count() == 0
 
 
+def test_rare_phrases_of_a_larger_corpus_do_not_fill_the_bins():
+    for size in (1 << 20, 1 << 30, 6 << 30):
+        # A word takes about six bytes with its space, and a bin holds runs of one and of two words.
+        assert 2 * (size / 6) / collocations.bins_for(size) < collocations.LEAST / 2
+
+
 def test_collocation_scores_of_huge_counts_are_exact(spark):
     a, left, right, total = 10**15 - 1, 10**15 + 7, 10**15 + 3, 10**16 - 1
     row = spark.range(1).select(collocations._score(*(F.lit(x) for x in (a, left, right, total))).alias("score")).first()
