@@ -2,6 +2,7 @@
 
 import datetime as dt
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -139,3 +140,15 @@ def test_compaction_keeps_latest_rows_and_running_sums(spark):
                 ("a", 4), ("b", -5), ("c", 7)]
             assert _rows(read_latest(spark, folder, schema, ["k"], before=2)) == [
                 ("a", 2), ("b", 5)]
+
+
+def _keeps_state(checkpoint):
+    """Whether a stream keeps a value for every key beside its tables."""
+    return any(path.is_dir() for path in Path(checkpoint.removeprefix("file:")).rglob("state"))
+
+
+def test_stream_clean_keeps_lines_in_its_table_only(spark):
+    landing, table, checkpoint = _folders(spark)
+    _drop(spark, retail_df(spark), landing, 0)
+    assert stream_retail.stream_clean_lines(spark, f"{landing}/*", table, checkpoint).count() > 0
+    assert Path(checkpoint.removeprefix("file:")).is_dir() and not _keeps_state(checkpoint)
