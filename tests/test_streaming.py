@@ -152,3 +152,10 @@ def test_stream_clean_keeps_lines_in_its_table_only(spark):
     _drop(spark, retail_df(spark), landing, 0)
     assert stream_retail.stream_clean_lines(spark, f"{landing}/*", table, checkpoint).count() > 0
     assert Path(checkpoint.removeprefix("file:")).is_dir() and not _keeps_state(checkpoint)
+
+
+def test_stream_retention_matrix_keeps_lines_in_its_tables_only(spark):
+    landing, folder, checkpoint = _folders(spark)
+    _drop(spark, retail_df(spark), landing, 0)
+    assert stream_retail.stream_retention_matrix(spark, f"{landing}/*", folder, checkpoint).count() > 0
+    assert not _keeps_state(checkpoint)
