@@ -159,3 +159,10 @@ def test_stream_retention_matrix_keeps_lines_in_its_tables_only(spark):
     _drop(spark, retail_df(spark), landing, 0)
     assert stream_retail.stream_retention_matrix(spark, f"{landing}/*", folder, checkpoint).count() > 0
     assert not _keeps_state(checkpoint)
+
+
+def test_stream_audit_keeps_keys_in_its_tables_only(spark):
+    landing, folder, checkpoint = _folders(spark)
+    _drop(spark, retail_df(spark), landing, 0)
+    assert stream_retail.stream_cleaning_audit(spark, f"{landing}/*", folder, checkpoint).count() == 1
+    assert not _keeps_state(checkpoint)
