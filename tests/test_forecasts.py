@@ -10,6 +10,7 @@ import pytest
 
 from panel_analytics.operators import pool_adjacent_violators
 from panel_analytics.plans import demand, epidemic, queries, retail
+from panel_analytics.plans import recommendations as product_pairs
 from panel_analytics.plans.recommendations import recommendations
 from panel_analytics.session import stable_path
 from panel_analytics.sources.tables import case_reports, invoice_lines
@@ -152,3 +153,14 @@ def test_daily_series_have_no_gaps_or_dips(spark, data_root, repeat):
             assert new is None or r.new_count == pytest.approx(new, abs=1e-3)
             assert r.total_count >= last.get((r.location, r.measure), r.total_count)
             last[r.location, r.measure] = r.total_count
+
+
+@pytest.mark.parametrize("counters", [1 << 26, 40])
+def test_pairs_are_counted_once_for_many_customers_of_a_task(spark, monkeypatch, counters):
+    monkeypatch.setattr(product_pairs, "COUNTERS", counters)
+    baskets = {c: {f"é{(c * k) % 12}" for k in range(1, 6)} for c in range(200)}
+    bought = spark.createDataFrame([(c, x) for c, codes in baskets.items() for x in codes], "customer_id long, stock_code string")
+    got = {(r.stock_code, r.other): r.common for r in product_pairs.bought_together(bought, 12).collect()}
+    codes = sorted(set().union(*baskets.values()))
+    counts = {(a, b): sum({a, b} <= x for x in baskets.values()) for a in codes for b in codes if a < b}
+    assert got == {pair: n for pair, n in counts.items() if n}
