@@ -163,3 +163,14 @@ def test_order_statistics_with_ties(spark):
     ranks = [1, 600, 1200, 1500, 2999, 3000]
     got = order_statistics(spark.createDataFrame([(v,) for v in values], "v double"), "v", ranks)
     assert got == [sorted(values)[k - 1] for k in ranks]
+
+
+def test_sets_are_counted_over_all_baskets(spark, monkeypatch):
+    monkeypatch.setattr(customers, "SETS_AT_ONCE", 2)
+    r = random.Random(5)
+    baskets = [r.sample("ABCDEé", r.randint(1, 5)) for _ in range(500)]
+    stored = spark.createDataFrame([(b,) for b in baskets], "items array<string>").repartition(3)
+    sets = list(combinations(range(6), 3))
+    counts = customers.count_sets(stored, list("ABCDEé"), sets)
+    assert counts == {i: sum({"ABCDEé"[c] for c in x} <= set(b) for b in baskets) for i, x in enumerate(sets)}
+    assert customers.larger_sets([(0, 1), (0, 2), (1, 2), (1, 3)]) == [(0, 1, 2)]
