@@ -69,7 +69,10 @@ def test_joins_with_one_large_customer_and_many_unknown_ones(spark, monkeypatch)
     rows += [(f"B{i}", "S1", "mug", 1, dt.datetime(2011, 3, 1), 1.0, i, "UK") for i in range(2, 40)]
     lines = retail_df(spark, rows)
     monkeypatch.setattr(building_blocks, "invoice_lines", lambda *_: lines)
-    joined = building_blocks.join_left_outer(spark, "").groupBy("first_purchase_date").count().collect()
+    joined = building_blocks.join_left_outer(spark, "")
+    # Lines without a customer don't meet in one task of the join.
+    assert "isnotnull(customer_id" in joined._jdf.queryExecution().optimizedPlan().toString().split("Join LeftOuter")[1]
+    joined = joined.groupBy("first_purchase_date").count().collect()
     assert {r[0]: r[1] for r in joined} == {None: 1000, day: 2000, dt.datetime(2011, 3, 1): 38}
     activity = cohorts.cohort_activity(retail.clean_lines(lines))
     assert activity.where("customer_id = 1").count() == 2000 and activity.count() == 2038
