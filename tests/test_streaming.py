@@ -166,3 +166,13 @@ def test_stream_audit_keeps_keys_in_its_tables_only(spark):
     _drop(spark, retail_df(spark), landing, 0)
     assert stream_retail.stream_cleaning_audit(spark, f"{landing}/*", folder, checkpoint).count() == 1
     assert not _keeps_state(checkpoint)
+
+
+def test_stream_audit_compares_keys_once(spark):
+    """Keys are written as they come and only compared when the audit is read."""
+    landing, folder, checkpoint = _folders(spark)
+    lines = retail_df(spark, RETAIL_ROWS + RETAIL_ROWS)
+    _drop(spark, lines, landing, 0)
+    audit = stream_retail.stream_cleaning_audit(spark, f"{landing}/*", folder, checkpoint)
+    assert spark.read.parquet(f"{folder}/keys").count() == retail.valid_lines(lines).count()
+    assert _rows(audit) == _rows(retail.cleaning_audit(lines))
