@@ -176,3 +176,14 @@ def test_stream_audit_compares_keys_once(spark):
     audit = stream_retail.stream_cleaning_audit(spark, f"{landing}/*", folder, checkpoint)
     assert spark.read.parquet(f"{folder}/keys").count() == retail.valid_lines(lines).count()
     assert _rows(audit) == _rows(retail.cleaning_audit(lines))
+
+
+def test_first_lines_are_also_the_snapshot(spark):
+    landing, folder, checkpoint = _folders(spark)
+    _drop(spark, retail_df(spark, RETAIL_ROWS + RETAIL_ROWS), landing, 0)
+    stream_retail.stream_retention_matrix(spark, f"{landing}/*", folder, checkpoint, compact_every=1)
+    lines = retail_df(spark)
+    stored = spark.read.parquet(f"{folder}/kept.snapshots/upto=0")
+    assert "before" in stored.columns and stored.count() == retail.clean_lines(lines).count()
+    firsts = stream_retail.first_lines(retail.valid_lines(lines), stored)
+    assert stream_retail.month_deltas(firsts).count() == 0
