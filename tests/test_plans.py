@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from panel_analytics.plans import building_blocks, queries
+from panel_analytics.plans import building_blocks, queries, retail
+from panel_analytics.sources.tables import invoice_lines
 
 JVM_ONLY = [
     name for name in dir(queries)
@@ -66,3 +67,11 @@ def test_running_doses_read_each_table_once(spark, data_root, name, tables):
 def test_customer_scores_rank_nobody_in_one_task(spark, data_root):
     plan = _plan(queries.retail_customer_scores(spark, f"{data_root}/sf0.001"))
     assert "Window" not in plan
+
+
+def test_outcomes_read_valid_lines_once(spark, data_root):
+    lines = invoice_lines(spark, f"{data_root}/sf0.001")
+    plan = _plan(retail.lines_by_outcome(lines))
+    # Once for the invalid lines and once for the valid ones, which two shuffles then suffice for.
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan, flags=re.M)) == 2
+    assert len(re.findall(r"^\(\d+\) Exchange", plan, flags=re.M)) == 2
