@@ -2,20 +2,30 @@
 
 from panel_analytics.operators.dedup import keep_first, keep_largest
 from panel_analytics.operators.isotonic import isotonic_by_group, pool_adjacent_violators
+from panel_analytics.operators.key_filters import (
+    filter_of,
+    filter_of_repeated,
+    keep_first_of_few,
+    split_by_filter,
+)
 from panel_analytics.operators.pivot import pivot_count, pivot_sum
 from panel_analytics.operators.ranks import order_statistics
 from panel_analytics.operators.stacking import take_back_latest
 from panel_analytics.operators.windows import running_sum, trailing_days
 
 __all__ = [
+    "filter_of",
+    "filter_of_repeated",
     "isotonic_by_group",
     "pool_adjacent_violators",
     "keep_first",
+    "keep_first_of_few",
     "keep_largest",
     "order_statistics",
     "pivot_count",
     "pivot_sum",
     "running_sum",
+    "split_by_filter",
     "take_back_latest",
     "trailing_days",
 ]
