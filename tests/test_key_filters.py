@@ -6,6 +6,7 @@ import uuid
 import pyarrow.parquet as pq
 
 from panel_analytics.operators import filter_of, keep_first, keep_first_of_few, split_by_filter
+from panel_analytics.plans import customers, retail
 from panel_analytics.plans.erasure import LINES, CustomerTables
 from panel_analytics.session import stable_path
 from tests.fixtures import RETAIL_ROWS, retail_df
@@ -15,6 +16,10 @@ def _rows(df):
     return sorted(map(repr, df.collect()))
 
 
+def _plan(df) -> str:
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
+
+
 def test_first_rows_with_copies_and_nulls(spark):
     rows = [(None, 1, 5), (None, 1, 4), (None, None, 3), ("a", None, 2), ("a", None, None), ("b", 1, 1)]
     df = spark.createDataFrame(rows, "k string, m long, v long")
@@ -31,6 +36,20 @@ def test_a_filter_loses_no_row(spark):
     assert hits.count() + rest.count() == 5000 and hits.count() < 800
 
 
+def test_sales_are_matched_without_a_join_by_product(spark, monkeypatch):
+    plans, write = [], customers.write_table
+    monkeypatch.setattr(customers, "write_table", lambda df, path: plans.append(_plan(df)) or write(df, path))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As with more cancelled products than Spark would broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        net, _ = customers.net_sales(retail_df(spark), stable_path(spark, "tests", f"net-{uuid.uuid4().hex}"))
+        assert net.count() == retail.clean_lines(retail_df(spark)).count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len(plans) == 5 and "SortMergeJoin" not in plans[3]
+
+
 def test_stored_lines_stay_where_they_are(spark):
     folder = stable_path(spark, "tests", f"erasure-{uuid.uuid4().hex}")
     CustomerTables(retail_df(spark).coalesce(1), folder, parts=4)
