@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from panel_analytics.operators import keep_first
+from panel_analytics.operators import keep_first_of_few
 from panel_analytics.plans.retail import DUPLICATE_KEY, KEEP_ORDER, LINE_COLUMNS, clean_lines
 from panel_analytics.schemas import INVOICE_LINES
 from panel_analytics.sources.sinks import is_complete
@@ -33,7 +33,7 @@ LEDGER_SCHEMA = "batch_id string, segment long"
 
 
 def _keep_first(rows: DataFrame) -> DataFrame:
-    return keep_first(rows.select(*LINE_COLUMNS), DUPLICATE_KEY, KEEP_ORDER)
+    return keep_first_of_few(rows.select(*LINE_COLUMNS), DUPLICATE_KEY, KEEP_ORDER)
 
 
 class CleanLinesTable:
@@ -100,7 +100,7 @@ class CleanLinesTable:
     def current(self) -> DataFrame:
         """The table as of the last committed merge: the eight line columns plus dup_value."""
         last = max(self._committed().values(), default=0)
-        return keep_first(
+        return keep_first_of_few(
             self._rows(last).select(*LINE_COLUMNS), DUPLICATE_KEY, KEEP_ORDER, rank_col="dup_value"
         )
 
@@ -115,7 +115,8 @@ class CleanLinesTable:
         if batch_id in committed:
             return False
         segment = max([*committed.values(), *self._used_segments()], default=0) + 1
-        write_batch(clean_lines(raw_lines).select(*LINE_COLUMNS), self.segments, segment)
+        clean = clean_lines(raw_lines, keep_first_of_few).select(*LINE_COLUMNS)
+        write_batch(clean, self.segments, segment)
         entry = self.spark.createDataFrame([(batch_id, segment)], LEDGER_SCHEMA)
         entry.write.mode("errorifexists").parquet(self._ledger_path(segment))
         if self.compact_every and (len(committed) + 1) % self.compact_every == 0:

@@ -1,6 +1,7 @@
 """Only rows whose key repeats are moved, and the results are those of moving all."""
 
 import glob
+import re
 import uuid
 
 import pyarrow.parquet as pq
@@ -8,14 +9,23 @@ import pyarrow.parquet as pq
 from panel_analytics.operators import filter_of, keep_first, keep_first_of_few, split_by_filter
 from panel_analytics.plans import customers, retail
 from panel_analytics.plans.erasure import LINES, CustomerTables
-from panel_analytics.session import stable_path
+from panel_analytics.plans.merge import CleanLinesTable
+from panel_analytics.session import fresh_path, stable_path
 from tests.fixtures import RETAIL_ROWS, retail_df
 
+# Full lines dealt out by their key; a filter deals out hashed keys only.
+LINES_DEALT = re.compile(r"hashpartitioning\(invoice_no")
+
 
 def _rows(df):
     return sorted(map(repr, df.collect()))
 
 
+def _before_filter(plan: str) -> str:
+    """The part of a tree-shaped plan that is nearest to the scans of unfiltered rows."""
+    return plan.split("LeftSemi", 1)[1] if "LeftSemi" in plan else plan
+
+
 def _plan(df) -> str:
     return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
 
@@ -36,6 +46,13 @@ def test_a_filter_loses_no_row(spark):
     assert hits.count() + rest.count() == 5000 and hits.count() < 800
 
 
+def test_lines_without_copies_are_not_shuffled(spark):
+    table = CleanLinesTable(spark, fresh_path(spark, "tests", "filtered-merge"))
+    table.merge("b0", retail_df(spark))
+    plan = _plan(table.current())
+    assert LINES_DEALT.search(plan) and not LINES_DEALT.search(_before_filter(plan))
+
+
 def test_sales_are_matched_without_a_join_by_product(spark, monkeypatch):
     plans, write = [], customers.write_table
     monkeypatch.setattr(customers, "write_table", lambda df, path: plans.append(_plan(df)) or write(df, path))
