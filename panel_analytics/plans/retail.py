@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panel_analytics.functions import fold_text, month_start, ratio
-from panel_analytics.operators import keep_first
+from panel_analytics.operators import filter_of_repeated, keep_first, split_by_filter
 
 LINE_COLUMNS = [
     "invoice_no", "stock_code", "description", "quantity",
@@ -145,10 +145,13 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def duplicate_report(lines: DataFrame) -> DataFrame:
     """Valid duplicate keys that occur more than once, and how their copies differ.
 
-    Whole rows are first collapsed with their counts (a map-side combinable
+    Lines whose key doesn't repeat are left out before anything else is shuffled.
+    Whole rows are then collapsed with their counts (a map-side combinable
     aggregate), so the per-key step sees one row per distinct variant.
     """
-    variants = valid_lines(lines).groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    valid = valid_lines(lines)
+    repeated, _ = split_by_filter(valid, DUPLICATE_KEY, filter_of_repeated(valid, DUPLICATE_KEY))
+    variants = repeated.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     per_key = variants.groupBy(*DUPLICATE_KEY).agg(
         F.sum("n").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),

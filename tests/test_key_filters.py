@@ -5,6 +5,7 @@ import re
 import uuid
 
 import pyarrow.parquet as pq
+import pytest
 
 from panel_analytics.operators import filter_of, keep_first, keep_first_of_few, split_by_filter
 from panel_analytics.plans import customers, retail
@@ -46,10 +47,16 @@ def test_a_filter_loses_no_row(spark):
     assert hits.count() + rest.count() == 5000 and hits.count() < 800
 
 
-def test_lines_without_copies_are_not_shuffled(spark):
-    table = CleanLinesTable(spark, fresh_path(spark, "tests", "filtered-merge"))
-    table.merge("b0", retail_df(spark))
-    plan = _plan(table.current())
+@pytest.mark.parametrize("job", ["report", "merge"])
+def test_lines_without_copies_are_not_shuffled(spark, job):
+    lines = retail_df(spark)
+    if job == "report":
+        result = retail.duplicate_report(lines)
+    else:
+        table = CleanLinesTable(spark, fresh_path(spark, "tests", "filtered-merge"))
+        table.merge("b0", lines)
+        result = table.current()
+    plan = _plan(result)
     assert LINES_DEALT.search(plan) and not LINES_DEALT.search(_before_filter(plan))
 
 
