@@ -27,7 +27,7 @@ LONER_ROUNDS = 2
 SMALL = 8
 MOST_PARTITIONS = 10_000
 BUCKET_ENTRIES = 1_000_000
-COLUMNS = {"keys": np.uint32, "nodes": np.uint64, "bands": np.uint8, "spares": np.uint16}
+COLUMNS = {"keys": np.uint32, "nodes": np.uint64, "bands": np.uint8, "spares": np.uint8}
 PACKED = "bucket int, keys binary, nodes binary, bands binary, spares binary"
 
 
@@ -85,14 +85,10 @@ def _without_loners(meetings: DataFrame) -> DataFrame:
     A node that can spare all the keys it shares would have to share another one
     with a similar node. Others may then be alone at a meeting, so this is repeated.
     """
+    own = Window.partitionBy("node", "band")
     for _ in range(LONER_ROUNDS):
-        bound = (
-            meetings.groupBy("node", "band")
-            .agg(F.sum("times").alias("shared"), F.max("spare").alias("most"))
-            .where("shared > most")
-            .select("node", "band")
-        )
-        left = meetings.join(bound, ["node", "band"])
+        shared = meetings.withColumn("shared", F.sum("times").over(own)).withColumn("most", F.max("spare").over(own))
+        left = shared.where("shared > most").drop("shared", "most")
         several = left.groupBy("meeting").agg(F.min("node").alias("low"), F.max("node").alias("high"))
         several = several.where("low != high").select("meeting")
         meetings = stored(left.join(several, "meeting"), "shared-index-entries")
@@ -128,9 +124,9 @@ def early_features(features: DataFrame, must_follow: Column) -> DataFrame:
     features of the node from there on, and ``must_follow`` says how many there are at
     least if it is early enough. Nodes with no early feature are similar to none.
     """
-    shared = features.groupBy("feature").agg(F.count("*").alias("nodes")).where("nodes > 1")
+    shared = features.withColumn("nodes", F.count("*").over(Window.partitionBy("feature"))).where("nodes > 1")
     common_first = Window.partitionBy("node").orderBy(F.desc("nodes"), "feature")
-    ranked = features.join(shared, "feature").withColumn("after", F.row_number().over(common_first))
+    ranked = shared.withColumn("after", F.row_number().over(common_first))
     return ranked.where(F.col("after") >= must_follow).select("feature", "node", "size", "after")
 
 

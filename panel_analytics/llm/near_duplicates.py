@@ -133,7 +133,8 @@ def _entries(sets: list[np.ndarray], band_step: int) -> tuple[np.ndarray, ...]:
     loose = (BANDS[band] < WIDE) & ~tiny
     out = np.flatnonzero(loose[of_set] & (counts[number] > 1))
     worth = np.bincount(owners, 1 + (loose[owners] & (counts > 1)), minlength=len(sets)).astype(np.int64)
-    spare = np.clip((worth - need) // (1 + loose), 0, 65535)
+    # Fewer to spare than there are is safe, and takes one byte.
+    spare = np.clip((worth - need) // (1 + loose), 0, 255)
     keys = np.concatenate([keys, mix(sums[number[out]] - content[out] + place[number[out]])])
     owners = np.concatenate([owners, of_set[out]])
     return keys, owners, band[owners], spare[owners]

@@ -3,8 +3,9 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from panel_analytics.llm import line_dedup, near_duplicates, repeated_passages
+from panel_analytics.llm import grouping, line_dedup, near_duplicates, repeated_passages
 from tests.llm import plain
 
 
@@ -35,6 +36,14 @@ def test_near_duplicates(spark):
     assert sorted(map(tuple, got)) == plain.near_copies(list(enumerate(texts)))
 
 
+def test_features_are_counted_and_ordered_in_two_shuffles(spark, capsys):
+    rows = [(node, 3, feature) for node, own in enumerate([(1, 2, 3), (2, 3, 4), (3, 5, 6)]) for feature in own]
+    early = grouping.early_features(spark.createDataFrame(rows, "node long, size long, feature long"), F.lit(2))
+    early.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+    assert sorted(map(tuple, early.collect())) == [(2, 0, 3, 2), (2, 1, 3, 2)]
+
+
 def test_one_copy_stays_without_or_with_shared_ids(spark):
     r = random.Random(12)
     a, b, c, d = (plain.prose(r, 60, 5000) for _ in range(4))
