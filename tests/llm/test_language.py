@@ -4,6 +4,7 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 from functools import cache
 
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panel_analytics.llm import collocations, conversation_repair, spelling, text_scores
+from panel_analytics.llm.words import range_hashes
 from tests.llm import plain
 
 
@@ -214,6 +216,18 @@ def test_unseen_words_like_known_ones_are_likelier(spark):
     assert text_scores.score_texts(documents.limit(0), nothing).count() == 0
 
 
+def test_hashing_a_text_holds_few_arrays_of_its_size():
+    data = np.full(1 << 20, 97, np.uint8)
+    ends = np.array([5, 1 << 20])
+    range_hashes(data, ends - 5, ends)
+    tracemalloc.start()
+    first, last = range_hashes(data, ends - 5, ends)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert first == last
+    assert most < 1.5 * 8 * len(data)
+
+
 def test_spelling_probabilities_add_up_to_one():
     sample = pa.array(["abba", "baab", "ab", "ba"] * 50)
     table = np.zeros(spelling.TABLE, np.uint32)
